@@ -224,3 +224,36 @@ SELECT day, stock, count(*)::BIGINT AS articles,
        count(*) FILTER (WHERE sentiment = 1)::BIGINT AS positive,
        count(*) FILTER (WHERE sentiment = -1)::BIGINT AS negative
 FROM per_url GROUP BY day, stock""")
+
+
+# -- approximate and incremental jobs ----------------------------------------------
+
+def approx_daily_distinct_urls(spark: SparkSession, folder: str) -> DataFrame:
+    from newslens.operators.approx import approx_daily_distinct_urls as hll
+    return hll(valid_visits(spark, folder))
+
+
+def approx_top_urls(spark: SparkSession, folder: str) -> DataFrame:
+    from newslens.operators.approx import approx_top_urls as heavy
+    return heavy(valid_visits(spark, folder))
+
+
+def approx_visit_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    from newslens.operators.approx import approx_visit_quantiles as quant
+    return quant(daily_totals(spark, folder))
+
+
+def daily_visits_merge(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Merge each arrival day's log rows, in date order, into a persistent table."""
+    from newslens.streaming.merge import merge_daily_visits
+    target = target or work_dir(spark, "daily_visits_merge")
+    return merge_daily_visits(spark, read_table(spark, folder, "visit_log"), target)
+
+
+APPROX_DAILY_DISTINCT_URLS_SQL = ("WITH " + VISIT_CHECKS_SQL +
+                                  " SELECT day, count(DISTINCT url)::DOUBLE AS distinct_urls"
+                                  " FROM valid GROUP BY day")
+
+DAILY_VISITS_MERGE_SQL = DAILY_VISITS_SQL
+DAILY_VISITS_STREAM_SQL = DAILY_VISITS_SQL
+HOT_NEWS_STREAM_SQL = NEWS_BY_STOCK_SQL

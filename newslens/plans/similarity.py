@@ -148,3 +148,8 @@ def event_title_similarity(spark: SparkSession, folder: str) -> DataFrame:
                                     TP.word_vectors(spark, folder), pairs,
                                     ["event_id", "left_id"], ["event_id", "right_id"])
     return sim.select("event_id", "left_id", "right_id", "similarity")
+
+
+def approx_nearest_words(spark: SparkSession, folder: str) -> DataFrame:
+    from newslens.operators.approx import approx_nearest_words as ivf
+    return ivf(TP.word_vectors(spark, folder))
