@@ -33,12 +33,14 @@ def _mg_reduce(pdf: pd.DataFrame, counters: int) -> pd.DataFrame:
     after subtracting the next largest one."""
     out = []
     for day, g in pdf.groupby("day", sort=False):
+        neg = g[g["count"] < 0]
+        g = g[g["count"] > 0]
         if len(g) > counters:
             vals = g["count"].to_numpy()
             cut = np.partition(vals, len(vals) - counters - 1)[len(vals) - counters - 1]
             g = g.assign(count=g["count"] - cut)
             g = g[g["count"] > 0]
-        out.append(g)
+        out.extend([g, neg])
     return pd.concat(out, ignore_index=True) if out else pdf
 
 
@@ -47,13 +49,14 @@ def approx_top_urls(visits: DataFrame, k: int = 10, counters: int = 4000) -> Dat
 
     Each task folds its rows into at most ``counters`` counters per day; the
     summaries are merged per day and reduced again. An estimate undercounts
-    by at most ``T / (counters + 1)`` of the day's total ``T``. Counts below
-    zero are valid lines but carry no weight in the summary.
+    by at most ``T / (counters + 1)`` of the day's total ``T``. Negative
+    counts (valid but rare) are kept as exact corrections beside the
+    counters, so they never inflate an estimate.
     """
     def summarise(batches):
         acc = None
         for pdf in batches:
-            part = (pdf[pdf["visits"] > 0].groupby(["day", "url"], sort=False)["visits"].sum()
+            part = (pdf.groupby(["day", "url"], sort=False)["visits"].sum()
                     .rename("count").reset_index())
             acc = part if acc is None else (
                 pd.concat([acc, part]).groupby(["day", "url"], sort=False)["count"].sum().reset_index())
@@ -77,7 +80,7 @@ def approx_top_urls(visits: DataFrame, k: int = 10, counters: int = 4000) -> Dat
 
 
 def approx_nearest_words(vectors: DataFrame, k: int = 10, clusters: int | None = None,
-                         probes: int = 8, seed: int = 7) -> DataFrame:
+                         probes: int = 20, seed: int = 7) -> DataFrame:
     """Approximate ``k`` nearest words by cosine with an inverted-file index.
 
     Unit vectors are clustered with k-means (about sqrt(n) clusters); each
