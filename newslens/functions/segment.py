@@ -39,7 +39,7 @@ def cut(text: str, words: dict[str, int], lengths: list[int]) -> tuple[list[str]
 def load_dictionary(words: DataFrame, value: Column | None = None) -> dict[str, int]:
     """Collect a ``word`` table (with an optional integer value per word).
 
-    The dictionary is a fixed-size reference table; its size is checked
+    The dictionary is a fixed-size lookup table; its size is checked
     before it leaves the cluster.
     """
     n = words.count()

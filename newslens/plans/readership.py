@@ -123,7 +123,7 @@ def stock_news_volume(spark: SparkSession, folder: str) -> DataFrame:
     return R.stock_news_volume(stock_catalog(spark, folder))
 
 
-# -- reference SQL (DuckDB) over the raw tables --------------------------------
+# -- the same results as SQL (DuckDB) over the raw tables ---------------------
 
 VISIT_CHECKS_SQL = r"""
 split AS (

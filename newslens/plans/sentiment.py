@@ -89,10 +89,9 @@ def entity_sentiment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def entity_sentiment_compat(spark: SparkSession, folder: str) -> DataFrame:
-    """The per-stock vote with the original program's three behaviours kept:
-    the opening stretch takes the second anchor's stocks, a sentence naming a
-    stock by code and name counts twice, and a clause-opening negator is
-    ignored."""
+    """The per-stock vote in legacy mode: the opening stretch takes the second
+    anchor's stocks, a sentence naming a stock by code and name counts twice,
+    and a clause-opening negator is ignored."""
     return S.entity_sentiment(passage_labels(spark, folder, compat=True)).select(
         "entity_id", "n_pos", "n_neg", "label")
 
@@ -157,7 +156,7 @@ def hot_news_sentiment(spark: SparkSession, folder: str) -> DataFrame:
                     F.col("sentiment").alias("catalog_sentiment"), "label"))
 
 
-# -- reference SQL (DuckDB) ------------------------------------------------------
+# -- the same results as SQL (DuckDB) ---------------------------------------------
 
 MENTIONS_SQL_CTE = TP.SPLIT_SENTENCES_SQL.replace("\nSELECT doc_id, CAST(i - 1 AS INTEGER) AS sent_idx, s[i] AS sentence\nFROM k, range(1, len(s) + 1) AS r(i)", "") + r""",
 s AS (

@@ -80,7 +80,7 @@ def explode_chars(spark: SparkSession, folder: str) -> DataFrame:
     return T.explode_chars(read_table(spark, folder, "pos_sentences"))
 
 
-# -- reference SQL (DuckDB) ------------------------------------------------------
+# -- the same results as SQL (DuckDB) ---------------------------------------------
 
 READ_STOCK_ALIASES_SQL = r"""
 WITH p AS (

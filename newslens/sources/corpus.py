@@ -61,6 +61,13 @@ def write_word_vectors(vectors: DataFrame, path: str, layout: str = "text") -> N
 
 def load_word_vectors(spark: SparkSession, path: str, layout: str = "text",
                       dim: int = 100) -> DataFrame:
+    """Read vectors written as ``text`` lines, as ``parquet``, or a saved
+    MLlib Word2Vec ``model`` folder."""
     if layout == "parquet":
         return spark.read.parquet(path)
+    if layout == "model":
+        from pyspark.ml.feature import Word2VecModel
+        from pyspark.ml.functions import vector_to_array
+        vecs = Word2VecModel.load(path).getVectors()
+        return vecs.select("word", vector_to_array("vector").alias("vector"))
     return read_word_vectors(spark.read.text(path).withColumnRenamed("value", "line"), dim)

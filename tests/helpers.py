@@ -1,4 +1,4 @@
-"""Comparison helpers: Spark results against reference SQL run in DuckDB."""
+"""Comparison helpers: Spark results against the same results written as DuckDB SQL."""
 
 from __future__ import annotations
 

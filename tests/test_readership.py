@@ -28,7 +28,7 @@ CASES = [
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf, job, sql):
+def test_matches_sql(spark, sf, job, sql):
     folder = data_dir(sf)
     assert_same(job(spark, folder), duck(folder), sql)
 
