@@ -10,9 +10,9 @@ share are frequent, and they share ``k`` of them in prefixes longer by ``k - 1``
 dealt into ``k - 1`` slots, two of the ``k`` share a slot. So frequent tokens are
 indexed as pairs within a slot, which few unrelated documents have in common.
 
-Every indexed key first links its members to one hub, the member with the fewest
-rare tokens; only members that no verified link has joined are then compared with
-each other. Copies with equal sets stand for each other throughout.
+Every indexed key first links its members to one hub, and to others as long as that
+joins many; only members that no verified link has joined are then compared with each
+other. Copies with equal sets stand for each other throughout.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ from newslens.llm.words import mix, shingle_sets
 
 SHARE = 80  # per cent of the union that linked documents have in common
 MAX_SLOTS = 1 << 26
+MARKS = 1 << 23
 
 
 def _needed(n: int) -> int:
@@ -119,9 +120,17 @@ def _sketches(documents: DataFrame, levels: np.ndarray) -> DataFrame:
     return documents.mapInArrow(sketch, "doc_id long, n_shingles long, digest long, rare long, keys array<long>")
 
 
-def _sets(documents: DataFrame) -> DataFrame:
+def _mark(ids: pa.Array) -> np.ndarray:
+    return (mix(ids.fill_null(0).to_numpy().view(np.uint64)) % np.uint64(MARKS)).astype(np.int64)
+
+
+def _sets(documents: DataFrame, marked: np.ndarray) -> DataFrame:
+    """Shingle sets of all documents whose mark is set."""
+    marks = documents.sparkSession.sparkContext.broadcast(marked)
+
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(marks.value[_mark(batch.column(0))]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([s.tobytes() for s in shingle_sets(batch.column(1))], pa.binary())],
                 ["doc_id", "tokens"])
@@ -129,8 +138,26 @@ def _sets(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(sets, "doc_id long, tokens binary")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the pairs ``a, b`` whose sets are similar enough."""
+def _linked(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+    """Those of the pairs ``a, b`` of documents whose sets are similar enough."""
+    def mark(ids: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.zeros(MARKS, dtype=bool)
+        for batch in ids:
+            bits[_mark(batch.column(0))] = True
+        yield pa.RecordBatch.from_pydict({"bits": pa.array([zlib.compress(np.packbits(bits).tobytes(), 1)], pa.binary())})
+
+    def either(a: bytes, b: bytes) -> bytes:
+        one, two = (np.frombuffer(zlib.decompress(x), dtype=np.uint8) for x in (a, b))
+        return zlib.compress((one | two).tobytes(), 1)
+
+    # A bitmap of fixed size tells which texts are worth reading again, so texts aren't shuffled.
+    named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    parts = named.mapInArrow(mark, "bits binary").rdd.map(lambda r: bytes(r[0]))
+    if pairs.isEmpty():
+        return pairs
+    bits = np.unpackbits(np.frombuffer(zlib.decompress(parts.treeReduce(either, depth=3)), dtype=np.uint8))
+    sets = saved(_sets(documents, bits.astype(bool)), "sets")
+
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -160,30 +187,44 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     some = docs.where("n_shingles > 0 and doc_id is not null")
     classes = some.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
     key = Window.partitionBy("key")
+    least = lambda n: f"ceil({SHARE} * {n} / 100)"
     shared = saved(
         some.join(classes, ["digest", "n_shingles", "doc_id"], "left_semi")
         .select("doc_id", F.col("n_shingles").alias("n"), "rare", F.explode("keys").alias("key"))
-        .withColumns({"low": F.min("doc_id").over(key), "high": F.max("doc_id").over(key),
-                      "hub": F.min(F.struct("rare", "doc_id", "n")).over(key)})
-        .where("low < high").select("key", "doc_id", "n", "hub"), "shared")
+        .withColumn("plain", F.expr(f"rare > n - {least('n')}"))
+        .withColumns({"low": F.min("doc_id").over(key), "high": F.max("doc_id").over(key)})
+        .where("low < high").select("key", "doc_id", "n", "rare", "plain"), "shared")
 
     near = f"100 * least(n, m) >= {SHARE} * greatest(n, m)"
     ordered = [F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")]
-    sets = saved(_sets(documents.join(shared.select("doc_id").distinct(), "doc_id", "left_semi")), "sets")
-    spokes = saved(shared.select("doc_id", "n", F.col("hub.doc_id").alias("other"), F.col("hub.n").alias("m"))
-                   .where(f"doc_id <> other and {near}").select(*ordered).distinct(), "spokes")
-    links = saved(_linked(spokes, sets), "links")
-
-    groups = components(links).withColumnRenamed("node", "doc_id")
-    left = (shared.select("key", "doc_id", "n").join(groups, "doc_id", "left")
-            .withColumn("component", F.coalesce("component", "doc_id"))
-            .withColumns({"low": F.min("component").over(key), "high": F.max("component").over(key)})
-            .where("low < high").select("key", "doc_id", "n", "component"))
-    left = saved(left, "unjoined")
-    other = left.select("key", F.col("doc_id").alias("other"), F.col("n").alias("m"), F.col("component").alias("apart"))
-    rest = (left.join(other, "key").where(f"component < apart and {near}").select(*ordered).distinct()
-            .join(spokes, ["a", "b"], "left_anti"))
-    links = links.unionByName(saved(_linked(rest, sets), "links"))
+    left, tried, links, turn = shared.withColumn("component", F.col("doc_id")), None, None, 0
+    while True:
+        # The first hub has the fewest rare tokens, so it may be what the others were copied from.
+        first = F.xxhash64(F.lit(turn), "doc_id") if turn else F.col("rare")
+        hub = F.min(F.struct(first.alias("first"), "doc_id", "n", "component")).over(key)
+        spokes = saved(left.withColumn("hub", hub).where("component <> hub.component")
+                       .select("doc_id", "n", F.col("hub.doc_id").alias("other"), F.col("hub.n").alias("m"))
+                       .where(near).select(*ordered).distinct(), "spokes")
+        found = saved(_linked(spokes, documents), "links")
+        tried = spokes if tried is None else tried.unionByName(spokes)
+        links = found if links is None else links.unionByName(found)
+        groups = components(links).withColumnRenamed("node", "doc_id")
+        left = saved(shared.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+                     .withColumns({"low": F.min("component").over(key), "high": F.max("component").over(key)})
+                     .where("low < high").drop("low", "high"), "unjoined")
+        turn += 1
+        if 5 * found.count() <= spokes.count():  # hubs no longer gather much
+            break
+    other = left.select("key", F.col("doc_id").alias("other"), F.col("n").alias("m"), F.col("plain").alias("even"),
+                        F.col("component").alias("apart"))
+    # Next to a plain document, shared keys are all tokens that two prefixes share. Behind the
+    # prefix that ends first, no more can be shared than that document has left.
+    reach = f"tokens + {least('greatest(n, m)')} - 1 >= {SHARE} * (n + m) / {100 + SHARE}"
+    rest = saved(left.join(other, "key").where(f"component < apart and {near}")
+                 .groupBy(*ordered).agg(F.count("*").alias("tokens"), F.max("n").alias("n"), F.max("m").alias("m"),
+                                        F.max(F.col("plain") | F.col("even")).alias("plain"))
+                 .where(f"not plain or {reach}").select("a", "b").join(tried, ["a", "b"], "left_anti"), "rest")
+    links = links.unionByName(saved(_linked(rest, documents), "links"))
     # A doc_id with several texts joins the classes of all of them.
     same = (some.select("doc_id", "digest", "n_shingles")
             .join(classes.withColumnRenamed("doc_id", "first"), ["digest", "n_shingles"])
