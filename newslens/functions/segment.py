@@ -2,18 +2,16 @@
 
 Longest match is a left-to-right walk whose next step depends on the
 previous token, so it is the one piece of per-text logic that runs in
-Python. The dictionary is a fixed, size-checked table shipped to executors
-once per task; each batch of clause arrays is cut in one pass.
+Python. The dictionary is broadcast once to each executor; each batch of
+clause arrays is cut in one pass.
 """
 
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MAX_DICTIONARY_WORDS = 5_000_000
-
 SEGMENTS_TYPE = "struct<tokens:array<array<string>>,flags:array<array<int>>>"
 
 
@@ -39,12 +37,9 @@ def cut(text: str, words: dict[str, int], lengths: list[int]) -> tuple[list[str]
 def load_dictionary(words: DataFrame, value: Column | None = None) -> dict[str, int]:
     """Collect a ``word`` table (with an optional integer value per word).
 
-    The dictionary is a fixed-size lookup table; its size is checked
-    before it leaves the cluster.
+    Every executor holds the whole dictionary, so it has to fit its memory;
+    word lists do, whatever the size of the corpus.
     """
-    n = words.count()
-    if n > MAX_DICTIONARY_WORDS:
-        raise ValueError(f"dictionary of {n} words exceeds {MAX_DICTIONARY_WORDS}")
     val = value if value is not None else F.lit(0)
     return {r[0]: int(r[1] or 0) for r in words.select("word", val.alias("v")).collect()}
 
@@ -52,10 +47,12 @@ def load_dictionary(words: DataFrame, value: Column | None = None) -> dict[str,
 def segmenter(words: dict[str, int]):
     """A pandas UDF mapping ``array<string>`` clauses to per-clause tokens and
     dictionary values."""
-    lengths = sorted({len(w) for w in words if w}, reverse=True)
+    shared = SparkSession.active().sparkContext.broadcast(
+        (words, sorted({len(w) for w in words if w}, reverse=True)))
 
     @F.pandas_udf(SEGMENTS_TYPE)
     def segment(clauses: pd.Series) -> pd.DataFrame:
+        words, lengths = shared.value
         all_tokens, all_values = [], []
         for row in clauses:
             if row is None:

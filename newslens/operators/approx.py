@@ -29,37 +29,36 @@ def approx_visit_quantiles(daily: DataFrame, accuracy: int = 10_000) -> DataFram
 
 
 def _mg_reduce(pdf: pd.DataFrame, counters: int) -> pd.DataFrame:
-    """Misra-Gries reduction per day: keep the ``counters`` largest counts
-    after subtracting the next largest one."""
+    """Misra-Gries reduction per day: keep the ``counters`` counts that are
+    farthest from zero, each moved towards zero by the next one's size. Counts
+    that reach zero stay, so a day of equal urls keeps its urls."""
     out = []
-    for day, g in pdf.groupby("day", sort=False):
-        neg = g[g["count"] < 0]
-        g = g[g["count"] > 0]
+    for _, g in pdf.groupby("day", sort=False):
         if len(g) > counters:
-            vals = g["count"].to_numpy()
-            cut = np.partition(vals, len(vals) - counters - 1)[len(vals) - counters - 1]
-            g = g.assign(count=g["count"] - cut)
-            g = g[g["count"] > 0]
-        out.extend([g, neg])
+            size = g["count"].abs().to_numpy()
+            order = np.argpartition(-size, counters)
+            g, cut = g.iloc[order[:counters]], size[order[counters]]
+            g = g.assign(count=np.sign(g["count"]) * (g["count"].abs() - cut))
+        out.append(g)
     return pd.concat(out, ignore_index=True) if out else pdf
 
 
 def approx_top_urls(visits: DataFrame, k: int = 10, counters: int = 4000) -> DataFrame:
     """Heavy hitters per day from mergeable Misra-Gries summaries.
 
-    Each task folds its rows into at most ``counters`` counters per day; the
-    summaries are merged per day and reduced again. An estimate undercounts
-    by at most ``T / (counters + 1)`` of the day's total ``T``. Negative
-    counts (valid but rare) are kept as exact corrections beside the
-    counters, so they never inflate an estimate.
+    Each task folds its rows into at most ``counters`` counters per day, and the
+    summaries are added up per (day, url). With ``T`` the sum of a day's absolute
+    counts, an estimate is within ``T / (counters + 1)`` of the url's total. Every
+    day has ``k`` rows, or one per url if it has fewer; zero and negative totals
+    rank like any other. Spark cuts each task's rows to ``k`` per day before they
+    meet, so no task sees all urls of a day.
     """
     def summarise(batches):
         acc = None
         for pdf in batches:
-            part = (pdf.groupby(["day", "url"], sort=False)["visits"].sum()
-                    .rename("count").reset_index())
-            acc = part if acc is None else (
-                pd.concat([acc, part]).groupby(["day", "url"], sort=False)["count"].sum().reset_index())
+            part = pdf.rename(columns={"visits": "count"})
+            acc = part if acc is None else pd.concat([acc, part])
+            acc = acc.groupby(["day", "url"], sort=False)["count"].sum().reset_index()
             if len(acc) > 4 * counters:
                 acc = _mg_reduce(acc, counters)
         if acc is not None and len(acc):
@@ -67,25 +66,21 @@ def approx_top_urls(visits: DataFrame, k: int = 10, counters: int = 4000) -> Dat
 
     local = visits.select("day", "url", "visits").mapInPandas(
         summarise, "day date, url string, count long")
-    merged = local.groupBy("day", "url").agg(F.sum("count").alias("count"))
-    by_count = Window.partitionBy("day").orderBy(F.desc("count"))
-    cut = (merged.withColumn("_r", F.row_number().over(by_count))
-           .withColumn("_cut", F.max(F.when(F.col("_r") == counters + 1, F.col("count")))
-                       .over(Window.partitionBy("day")))
-           .withColumn("est", F.col("count") - F.coalesce("_cut", F.lit(0)))
-           .filter(F.col("est") > 0))
+    merged = local.groupBy("day", "url").agg(F.sum("count").alias("est"))
     top = Window.partitionBy("day").orderBy(F.desc("est"), "url")
-    return (cut.withColumn("rank", F.row_number().over(top)).filter(F.col("rank") <= k)
+    return (merged.withColumn("rank", F.row_number().over(top)).filter(F.col("rank") <= k)
             .select("day", "rank", "url", F.col("est").cast("double").alias("visits_est")))
 
 
 def approx_nearest_words(vectors: DataFrame, k: int = 10, clusters: int | None = None,
-                         probes: int = 20, seed: int = 7) -> DataFrame:
+                         probe_share: float = 0.5, seed: int = 7) -> DataFrame:
     """Approximate ``k`` nearest words by cosine with an inverted-file index.
 
     Unit vectors are clustered with k-means (about sqrt(n) clusters); each
-    word is compared exactly only with the members of its ``probes`` nearest
-    clusters, so the work is n * n * probes / clusters instead of n * n.
+    word is compared exactly only with the members of its nearest clusters, a
+    ``probe_share`` of all. Word vectors have no sharp clusters, so recall follows
+    the share searched, not the number of clusters, and stays the same as the
+    vocabulary grows.
     """
     nz = vectors.filter(is_nonzero("vector")).select("word", unit_vector(F.col("vector")).alias("u"))
     n = nz.count()
@@ -97,7 +92,7 @@ def approx_nearest_words(vectors: DataFrame, k: int = 10, clusters: int | None =
     centers = np.asarray(model.clusterCenters())
     spark = vectors.sparkSession
     bc = spark.sparkContext.broadcast(centers)
-    take = min(probes, len(centers))
+    take = max(1, -(-int(1000 * probe_share) * len(centers) // 1000))
 
     def nearest_clusters(batches):
         cent = bc.value
@@ -112,8 +107,7 @@ def approx_nearest_words(vectors: DataFrame, k: int = 10, clusters: int | None =
                                       "cluster"), "cluster")
     cand = (cand.filter(F.col("word") != F.col("neighbor"))
             .select("word", "neighbor", F.aggregate(F.zip_with("u", "v", lambda a, b: a * b),
-                                                    F.lit(0.0), lambda s, x: s + x).alias("cosine"))
-            .dropDuplicates(["word", "neighbor"]))
+                                                    F.lit(0.0), lambda s, x: s + x).alias("cosine")))
     w = Window.partitionBy("word").orderBy(F.desc(F.round("cosine", 9)), "neighbor")
     return (cand.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
             .select("word", "rank", "neighbor", "cosine"))

@@ -65,17 +65,16 @@ def trained_vocabulary(texts: DataFrame, tokens: str = "tokens", min_count: int
 
 def train_word_vectors(texts: DataFrame, tokens: str = "tokens", size: int = 100,
                        min_count: int = 10, seed: int = 11, window: int = 5,
-                       iterations: int = 1, partitions: int | None = None) -> DataFrame:
+                       iterations: int = 1, replicas: int = 8) -> DataFrame:
     """Skip-gram Word2Vec (MLlib) over one token list per row; returns
     ``(word, vector array<double>)``.
 
-    ``partitions`` trains that many model replicas in parallel and averages
-    them; it defaults to the cluster's parallelism.
+    ``replicas`` models train in parallel, each on its share of the texts, and are
+    averaged. More replicas are faster and learn less from each pass; the number
+    doesn't depend on the cluster, so a seed gives the same vectors anywhere.
     """
-    spark = texts.sparkSession
-    parts = partitions or max(1, spark.sparkContext.defaultParallelism)
     w2v = Word2Vec(vectorSize=size, minCount=min_count, seed=seed, windowSize=window,
-                   maxIter=iterations, numPartitions=parts, inputCol=tokens, outputCol="_v")
+                   maxIter=iterations, numPartitions=replicas, inputCol=tokens, outputCol="_v")
     model = w2v.fit(texts.select(tokens))
     return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
 

@@ -4,9 +4,8 @@ Scans against the whole vocabulary (word similarities, nearest words,
 similarity profiles) use vocabulary blocks: the vocabulary is cut into
 blocks of ``block_size`` unit vectors, every left row is paired with every
 block by an equi-join on the block number, and each (rows, block) pair is
-scored with one matrix product in an Arrow batch. Catalyst broadcasts the
-block table when it is small and shuffles it otherwise, and no task ever
-holds more than one block.
+scored with one matrix product in an Arrow batch. Both sides are shuffled by
+block number, and no task ever holds more than one block of each.
 """
 
 from __future__ import annotations
@@ -84,14 +83,17 @@ def keyed_distance(counts: DataFrame, pairs: DataFrame) -> DataFrame:
 def next_pairs(ids: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
     """Pair each distinct ``key`` with the next larger one: ``(left_id, right_id)``.
 
-    Ids are range-partitioned and paired inside each range; the last id of a
-    range is paired with the first id of the next non-empty range through a
-    table with one row per range, so no task sees more than its range.
+    The span of ids is cut into ranges of equal width, and ids are paired inside
+    each range; the last id of a range is paired with the first id of the next
+    non-empty range through a table with one row per range. An id's range follows
+    from the id alone, so the pairs don't depend on how Spark shuffles or reuses rows.
     """
     spark = ids.sparkSession
-    n = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ranged = (ids.select(F.col(key).alias("id")).distinct()
-              .repartitionByRange(n, "id").withColumn("_part", F.spark_partition_id()))
+    n = 16 * (partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    ids = ids.select(F.col(key).alias("id")).filter(F.col("id").isNotNull()).distinct()
+    low, high = ids.agg(F.min("id"), F.max("id")).first()
+    width = max(1, -(-((high or 0) - (low or 0) + 1) // n))
+    ranged = ids.withColumn("_part", F.floor((F.col("id") - F.lit(low or 0)) / width))
     w = Window.partitionBy("_part").orderBy("id")
     inner = (ranged.withColumn("right_id", F.lead("id").over(w))
              .filter(F.col("right_id").isNotNull())

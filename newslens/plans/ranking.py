@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newslens.operators import embeddings as E
 from newslens.operators import ranking as K
 from newslens.operators.text import tagged_words
+from newslens.plans import readership as RP
 from newslens.plans import similarity as SP
 from newslens.plans import text as TP
 from newslens.session import work_dir
@@ -79,3 +80,18 @@ def article_key_sentences(spark: SparkSession, folder: str) -> DataFrame:
     mean = E.mean_text_vectors(sents, ["group_id", "sent_idx"], "toks",
                                TP.word_vectors(spark, folder), SP.DIM)
     return K.key_sentences(mean.select("group_id", "sent_idx", "vector"))
+
+
+def hot_events_report(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Each day's most visited news events, with the headline that is most central to each."""
+    members = read_table(spark, folder, "event_titles").select("event_id", "news_id").distinct()
+    urls = (members.join(read_table(spark, folder, "news_info").select("news_id", "url"), "news_id")
+            .select("event_id", "url").distinct())
+    visited = (RP.daily_totals(spark, folder).join(urls, "url").groupBy("day", "event_id")
+               .agg(F.sum("visits").alias("visits"), F.count("*").alias("articles")))
+    best = Window.partitionBy("day").orderBy(F.desc("visits"), "event_id")
+    top = visited.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+    heads = (key_sentences(spark, folder).filter(F.col("rank") == 1)
+             .select(F.col("group_id").alias("event_id"), F.col("news_id").alias("headline_id"), F.col("tokens").alias("headline")))
+    return (top.join(heads, "event_id", "left")
+            .select("day", "rank", "event_id", "visits", "articles", "headline_id", "headline"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from newslens.operators import readership as R
 from newslens.session import work_dir
 from newslens.sources.catalog import read_news_catalog_files
-from newslens.sources.logs import classify_visit_lines, parse_visit_log
+from newslens.sources.logs import classify_visit_lines, parse_visit_log, read_log_lines
 from newslens.sources.reports import write_tsv_report
 from newslens.sources.tables import read_table, table_path
 
@@ -68,6 +68,28 @@ def rejected_visit_lines(spark: SparkSession, folder: str, out_path: str | None
     return spark.read.parquet(out_path)
 
 
+def load_visit_logs(spark: SparkSession, folder: str, out_path: str | None = None,
+                    logs: str | None = None) -> DataFrame:
+    """Load log files into a table of visits by day, and report what each file brought.
+
+    ``logs`` selects plain text files by a path prefix or pattern; otherwise lines come
+    from the ``visit_log`` table. ``<out_path>/visits`` is partitioned by day, and
+    ``<out_path>/rejected`` holds bad lines with the reason.
+    """
+    out_path = out_path or work_dir(spark, "load_visit_logs")
+    lines = read_log_lines(spark, logs) if logs else read_table(spark, folder, "visit_log")
+    rows = classify_visit_lines(lines.select("file", "line_no", "line"))
+    valid = F.col("reason").isNull()
+    (rows.filter(valid).select("file", "line_no", "url", "visits", "day")
+     .repartition("day", F.pmod(F.xxhash64("url"), F.lit(8)))  # a day's rows may be too many for one task
+     .write.mode("overwrite").partitionBy("day").parquet(f"{out_path}/visits"))
+    (rows.filter(~valid).select("file", "line_no", "line", "reason")
+     .write.mode("overwrite").parquet(f"{out_path}/rejected"))
+    return rows.groupBy("file").agg(
+        F.count("*").alias("lines"), F.count_if(valid).alias("loaded"), F.count_if(~valid).alias("rejected"),
+        F.coalesce(F.sum("visits"), F.lit(0)).alias("visits"), F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+
+
 def daily_visits(spark: SparkSession, folder: str) -> DataFrame:
     return daily_totals(spark, folder)
 

@@ -118,6 +118,28 @@ def stock_sentiment_report(spark: SparkSession, folder: str, out_path: str | Non
     return spark.read.parquet(out_path)
 
 
+def stock_passage_table(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """Write and return the text behind the votes: one row per stock and article, with its label."""
+    out_path = out_path or work_dir(spark, "stock_passage_table")
+    (passage_labels(spark, folder).select("entity_id", "doc_id", "passage", "label")
+     .write.mode("overwrite").parquet(out_path))
+    return spark.read.parquet(out_path)
+
+
+def stock_reader_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily visits to each stock's news, split by the tone of the passage about that stock."""
+    listed = (RP.stock_catalog(spark, folder).select("url", "news_id", F.explode("codes").alias("stock"))
+              .groupBy("url", "stock").agg(F.min("news_id").alias("doc_id")))
+    tones = passage_labels(spark, folder).select("doc_id", F.col("entity_id").alias("stock"), F.col("label").alias("tone"))
+    toned = listed.join(tones, ["doc_id", "stock"], "left").select("url", "stock", "tone")
+    split = {"pos_visits": F.col("tone") == "pos", "neg_visits": F.col("tone") == "neg", "other_visits": F.col("tone").isNull()}
+    return (RP.daily_totals(spark, folder).join(toned, "url").groupBy("day", "stock")
+            .agg(*[F.sum(F.when(c, F.col("visits")).otherwise(0)).alias(n) for n, c in split.items()])
+            .withColumn("label", F.when(F.col("pos_visits") > F.col("neg_visits"), "pos")
+                        .when(F.col("neg_visits") > F.col("pos_visits"), "neg")
+                        .when(F.col("pos_visits") != 0, "neutral")))
+
+
 def stock_sentiment_by_day(spark: SparkSession, folder: str) -> DataFrame:
     days = read_table(spark, folder, "news_info").select(
         F.col("news_id").alias("doc_id"), utc_day("news_time").alias("day"))
