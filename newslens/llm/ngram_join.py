@@ -12,7 +12,9 @@ indexed as pairs within a slot, which few unrelated documents have in common.
 
 Every indexed key first links its members to one hub, and to others as long as that
 joins many; only members that no verified link has joined are then compared with each
-other. Copies with equal sets stand for each other throughout.
+other. Copies with equal sets stand for each other throughout. Before any sets are
+compared, 512 bits of each document tell whether it has an odd number of tokens in each
+of 512 classes. Every bit in which two documents differ is a token that only one has.
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ from newslens.llm.words import mix, shingle_sets
 SHARE = 80  # per cent of the union that linked documents have in common
 MAX_SLOTS = 1 << 26
 MARKS = 1 << 23
+PARITY_BITS = 512
 
 
 def _needed(n: int) -> int:
@@ -101,23 +104,32 @@ def index_keys(tokens: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, int]
     return np.unique(np.concatenate(keys)), rare
 
 
+def parities(tokens: np.ndarray) -> np.ndarray:
+    """One bit for each class of tokens: whether the set has an odd number of them."""
+    classes = ((tokens >> np.uint64(20)) % np.uint64(PARITY_BITS)).astype(np.int64)
+    return np.packbits(np.bincount(classes, minlength=PARITY_BITS).astype(np.uint8) & 1).view(np.int64)
+
+
 def _sketches(documents: DataFrame, levels: np.ndarray) -> DataFrame:
     table = documents.sparkSession.sparkContext.broadcast(levels)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, digest, rare, keys = [], [], [], []
+            n, digest, rare, keys, odd = [], [], [], [], []
             for s in shingle_sets(batch.column(1)):
                 k, r = index_keys(s, table.value)
                 n.append(len(s))
                 digest.append(np.sum(mix(s + np.uint64(len(s))), dtype=np.uint64).astype(np.int64))
                 rare.append(r)
                 keys.append(k.view(np.int64))
+                odd.append(parities(s))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(n, pa.int64()), pa.array(digest, pa.int64()), pa.array(rare, pa.int64()),
-                 pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "digest", "rare", "keys"])
+                 pa.array(keys, pa.list_(pa.int64())), pa.array(odd, pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "digest", "rare", "keys", "odd"])
 
-    return documents.mapInArrow(sketch, "doc_id long, n_shingles long, digest long, rare long, keys array<long>")
+    return documents.mapInArrow(sketch, "doc_id long, n_shingles long, digest long, rare long, keys array<long>, "
+                                "odd array<long>")
 
 
 def _mark(ids: pa.Array) -> np.ndarray:
@@ -196,6 +208,10 @@ def similar_documents(documents: DataFrame) -> DataFrame:
         .where("low < high").select("key", "doc_id", "n", "rare", "plain"), "shared")
 
     near = f"100 * least(n, m) >= {SHARE} * greatest(n, m)"
+    differ = " + ".join(f"bit_count(odd[{i}] ^ other_odd[{i}])" for i in range(PARITY_BITS // 64))
+    close = f"{100 + SHARE} * ({differ}) <= {100 - SHARE} * (n + m)"
+    bits = some.select("doc_id", F.col("n_shingles").alias("n"), "odd")
+    others = bits.toDF("other", "m", "other_odd")
     ordered = [F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")]
     left, tried, links, turn = shared.withColumn("component", F.col("doc_id")), None, None, 0
     while True:
@@ -205,7 +221,9 @@ def similar_documents(documents: DataFrame) -> DataFrame:
         spokes = saved(left.withColumn("hub", hub).where("component <> hub.component")
                        .select("doc_id", "n", F.col("hub.doc_id").alias("other"), F.col("hub.n").alias("m"))
                        .where(near).select(*ordered).distinct(), "spokes")
-        found = saved(_linked(spokes, documents), "links")
+        likely = saved(spokes.join(bits.withColumnRenamed("doc_id", "a"), "a")
+                       .join(others.withColumnRenamed("other", "b"), "b").where(close).select("a", "b").distinct(), "likely")
+        found = saved(_linked(likely, documents), "links")
         tried = spokes if tried is None else tried.unionByName(spokes)
         links = found if links is None else links.unionByName(found)
         groups = components(links).withColumnRenamed("node", "doc_id")
@@ -215,12 +233,13 @@ def similar_documents(documents: DataFrame) -> DataFrame:
         turn += 1
         if 5 * found.count() <= spokes.count():  # hubs no longer gather much
             break
+    left = saved(left.join(bits, ["doc_id", "n"]), "compared")
     other = left.select("key", F.col("doc_id").alias("other"), F.col("n").alias("m"), F.col("plain").alias("even"),
-                        F.col("component").alias("apart"))
+                        F.col("component").alias("apart"), F.col("odd").alias("other_odd"))
     # Next to a plain document, shared keys are all tokens that two prefixes share. Behind the
     # prefix that ends first, no more can be shared than that document has left.
     reach = f"tokens + {least('greatest(n, m)')} - 1 >= {SHARE} * (n + m) / {100 + SHARE}"
-    rest = saved(left.join(other, "key").where(f"component < apart and {near}")
+    rest = saved(left.join(other, "key").where(f"component < apart and {near} and {close}")
                  .groupBy(*ordered).agg(F.count("*").alias("tokens"), F.max("n").alias("n"), F.max("m").alias("m"),
                                         F.max(F.col("plain") | F.col("even")).alias("plain"))
                  .where(f"not plain or {reach}").select("a", "b").join(tried, ["a", "b"], "left_anti"), "rest")
