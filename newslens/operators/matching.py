@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 2_000_000
+PIECE = 256
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -37,16 +38,21 @@ def text_windows(texts: DataFrame, keys: list[str], text: str, lmin: int, lmax:
     the others) so they can be recovered by an aggregate without copying them
     to every window row.
     """
-    length = F.length(text)
-    positions = F.when(length >= lmin, F.sequence(F.lit(1), length - lmin + 1)) \
-                 .otherwise(F.array().cast("array<int>"))
-    gen = F.explode_outer(positions) if outer else F.explode(positions)
+    # Finding a position in a text takes time in proportion to it, so texts are first cut
+    # into pieces, each with the beginning of the next one.
+    size = max(PIECE, lmax)
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{1,{size + lmax - 1}}})).{{1,{size}}}"), F.lit(1))
+    cut, each = (F.posexplode_outer, F.explode_outer) if outer else (F.posexplode, F.explode)
     carry = carry or []
-    w = texts.select(*keys, text, *carry, gen.alias("pos"))
-    return w.select(*keys, "pos",
-                    F.substring(text, F.col("pos"), lmax).alias("window"),
-                    *[F.when(F.coalesce(F.col("pos"), F.lit(1)) == 1, F.col(c)).alias(c)
-                      for c in carry])
+    parts = texts.select(*keys, *carry, cut(F.filter(pieces, lambda p: F.length(p) >= lmin)).alias("_piece", "_part"))
+    starts = F.when(F.col("_part").isNotNull(),
+                    F.sequence(F.lit(1), F.least(F.lit(size), F.length("_part") - lmin + 1)))
+    first = F.coalesce(F.col("_piece"), F.lit(0)) == 0
+    w = parts.select(*keys, *[F.when(first, F.col(c)).alias(c) for c in carry], "_piece", "_part",
+                     each(starts).alias("_at"))
+    return w.select(*keys, (F.col("_piece") * size + F.col("_at")).alias("pos"),
+                    F.substring("_part", F.col("_at"), lmax).alias("window"),
+                    *[F.when(F.coalesce(F.col("_at"), F.lit(1)) == 1, F.col(c)).alias(c) for c in carry])
 
 
 def substring_matches(texts: DataFrame, keys: list[str], text: str, dictionary: DataFrame,
