@@ -22,7 +22,8 @@ DOC = ["doc_id", "copy"]  # "copy" tells apart rows that repeat a doc_id with an
 
 def _lines(documents: DataFrame) -> DataFrame:
     """One light row per line that has words, and one behind the last of each document."""
-    words = lambda x: F.regexp_count(x, F.lit(r"\S+"))
+    # One letter for each word with the space around it is cheaper than a list of all words.
+    words = lambda x: F.when(x.rlike(r"\S"), F.length(F.regexp_replace(x, r"\s*+\S++\s*+", "a"))).otherwise(0)
     line = lambda x, i: F.struct(i.alias("pos"), words(x).alias("words"), F.xxhash64(x).alias("h1"),
                                  F.xxhash64(F.lit(1), x).alias("h2"))
     end = F.array(F.struct(F.lit(-1).alias("pos"), F.lit(0).alias("words"), F.lit(None).cast("long").alias("h1"),
