@@ -71,13 +71,18 @@ def _unit(column: pa.Array) -> np.ndarray:
 
 
 def _first_meeting(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The cell in which two vectors meet first, by their cells in all tables."""
+    """The cell in which two vectors meet first, by their cells in all tables.
+
+    Where both home cells hold the two, the smaller number counts, so that each cell
+    finds the same answer in whatever order its members arrive.
+    """
     out, open_rows = np.zeros(len(a), dtype=np.int64), np.ones(len(a), dtype=bool)
     for table in range(a.shape[1]):
         x, y = a[:, table], b[:, table]
         in_x, in_y = (y == x[:, :1]).any(axis=1), (x == y[:, :1]).any(axis=1)
         now = open_rows & (in_x | in_y)
-        out[now] = np.where(in_x, x[:, 0], y[:, 0])[now]
+        home = np.where(in_x, x[:, 0], y[:, 0])
+        out[now] = np.where(in_x & in_y, np.minimum(x[:, 0], y[:, 0]), home)[now]
         open_rows &= ~now
     return out
 
@@ -95,7 +100,7 @@ def _compare(cell: int, part: np.ndarray, ids: np.ndarray, copies: np.ndarray, c
     links = np.zeros(len(ids), dtype=np.int64)
     for at in range(0, len(a), 1 << 16):
         p, q = a[at:at + (1 << 16)], b[at:at + (1 << 16)]
-        mine = _first_meeting(cells[np.minimum(p, q)], cells[np.maximum(p, q)]) == cell
+        mine = _first_meeting(cells[p], cells[q]) == cell
         np.add.at(links, p[mine], copies[q[mine]])
     low = ids.copy()
     while True:

@@ -3,7 +3,7 @@
 import numpy as np
 
 from newslens.llm.top_products import largest_products
-from newslens.llm.vector_dedup import near_duplicate_vectors
+from newslens.llm.vector_dedup import _cells, _compare, near_duplicate_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, label int, id string, x int, cell int"
 
@@ -47,3 +47,16 @@ def test_near_duplicate_vectors(spark):
     assert all(got[i].component_id // 5 == i // 5 and got[i].kept == (got[i].component_id == i) for i in range(300))
     assert all(got[i].n_links == 0 and got[i].kept for i in (990, 991, 900, 901, 902, 903, 904, None))
     assert near_duplicate_vectors(table(spark, [])).count() == 0
+
+
+def test_links_count_once_in_any_order():
+    draw = np.random.default_rng(4)
+    x = np.repeat(draw.normal(size=(100, 16)), 4, axis=0) + 0.08 * draw.normal(size=(400, 16))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    cells, ids, links = _cells(x, np.zeros(400, dtype=np.int64), 7), np.arange(400), np.zeros(400, dtype=np.int64)
+    for cell in np.unique(cells[:, :, 0]):
+        members = draw.permutation(np.flatnonzero((cells == cell).any(axis=(1, 2))))
+        ones = np.ones(len(members), dtype=np.int64)
+        links[members] += _compare(cell, ones == 1, ids[members], ones, cells[members], x[members], 0.98)[0]
+    meet = np.array([[(a[:, :1] == b).any() or (b[:, :1] == a).any() for b in cells] for a in cells])
+    assert (links == ((x @ x.T >= 0.98) & meet & ~np.eye(400, dtype=bool)).sum(axis=1)).all() and links.sum() > 0
