@@ -17,17 +17,19 @@ from newslens.llm.tables import saved
 
 _TITLE = "Mr|Mrs|Ms|Miss|Sir|Madam|Herr|Frau|Monsieur|Madame|Señor|Señora"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-#: What counts as an entity. Digit runs of card length are checked further by ``entity_kind``.
+#: What counts as an entity, payment cards aside: ``card_numbers`` finds these.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "secret": r"""(?<![A-Za-z0-9_/+-])(?=[A-Za-z0-9_/+-]{16})(?<=(?:token|secret|password|api_key|apikey)["']?\s{0,2}[=:]\s{0,2}["']?)[A-Za-z0-9_/+-]++""",
     "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)",
     "address": rf"(?=\d)(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
-    "card": r"(?=\d)(?<![\p{L}\d])\d(?:[ -]?\d){12,18}(?![\p{L}\d])",
     "number": r"(?=\d)(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "person": rf"(?=\p{{Lu}})(?<=\b(?:{_TITLE})\.? )\p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
 }
 ENTITY = "|".join(PATTERNS.values())
+#: The longest run of up to 19 digits from every place where a group of digits starts.
+DIGITS = r"(?=\d)(?<![\p{L}\d])(?=(\d(?:[ -]?\d){12,18})(?![\p{L}\d]))\d"
+CARD_LENGTHS = (16, 15, 19, 18, 17, 14, 13)  # the usual ones first
 #: A text without any of these has no entity; most texts need no closer look.
 HINT = "[0-9@=:]"
 #: Letters that stand in for each other, by script, case and sound.
@@ -36,14 +38,35 @@ ALPHABETS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKL
              "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ")
 
 
-def entity_kind(value: Column) -> Column:
-    """Kind of an entity that matched ``ENTITY``; null for digit runs that are no payment card."""
+def is_card(value: Column) -> Column:
+    """Whether digits, with or without spaces and hyphens, are the number of a payment card."""
     digits = F.regexp_replace(value, "[ -]", "")
-    card = F.call_function("luhn_check", digits) & digits.rlike(r"^(?:4|5[1-5]|2[2-7]|3[47]|6(?:011|5))")
+    return F.call_function("luhn_check", digits) & digits.rlike(r"^(?=\d{13})(?:4|5[1-5]|2[2-7]|3[47]|6(?:011|5))")
+
+
+def card_numbers(text: Column) -> Column:
+    """All distinct payment cards in a text, however their digits are grouped.
+
+    Expiry dates, security codes and other numbers often stand next to a card, so every
+    run of whole groups that has a card's length is checked, not just the longest.
+    """
+    runs = F.array_distinct(F.regexp_extract_all(text, F.lit(DIGITS), F.lit(1)))
+    starts = [F.transform(runs, lambda run: F.regexp_extract(run, rf"^\d(?:[ -]?\d){{{n - 1}}}(?!\d)", 0)) for n in CARD_LENGTHS]
+    return F.array_distinct(F.filter(F.concat(*starts), is_card))
+
+
+def entity_pattern(text: Column) -> Column:
+    """What to look for in a text: its own payment cards, then ``ENTITY``."""
+    cards = F.array_join(card_numbers(text), "|")
+    return F.when(cards != "", F.concat(F.lit(r"(?=\d)(?<![\p{L}\d])(?:"), cards, F.lit(r")(?![\p{L}\d])|" + ENTITY))).otherwise(ENTITY)
+
+
+def entity_kind(value: Column) -> Column:
+    """Kind of an entity that ``entity_pattern`` found."""
     return (F.when(value.contains("@"), "email").when(value.startswith("+"), "phone")
             .when(value.rlike(rf"^{_OCTET}(?:\.{_OCTET}){{3}}$"), "address")
             .when(value.rlike(r"^\d{3}-\d{2}-\d{4}$"), "number")
-            .when(value.rlike(r"^[\d -]+$"), F.when(card, "card"))
+            .when(value.rlike(r"^[\d -]+$") & is_card(value), "card")
             .when(value.rlike(r"^\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?$"), "person").otherwise("secret"))
 
 
@@ -102,17 +125,19 @@ def replace_entities(documents: DataFrame, key: str) -> DataFrame:
     other get equal results.
     """
     hint = reduce(or_, (F.col("text").contains(title) for title in _TITLE.split("|")), F.col("text").rlike(HINT))
-    found = F.when(hint, F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)))
+    pattern = entity_pattern(F.col("text"))
+    found = F.when(hint, F.regexp_extract_all("text", pattern, F.lit(0)))
     rows = documents.drop("replaced").withColumn("_row", F.xxhash64("text"))
     mentions = saved(rows.select("_row", F.explode(F.array_distinct(found)).alias("value"))
-                     .withColumn("kind", entity_kind(F.col("value"))).where("kind is not null").distinct(), "mentions")
+                     .withColumn("kind", entity_kind(F.col("value"))).distinct(), "mentions")
     table = surrogate_table(mentions.select("kind", "value").distinct(), key)
     # Rows with equal text have equal entities; should two texts share a hash, both find theirs here.
     maps = (mentions.join(table, "value").groupBy("_row")
             .agg(F.map_from_entries(F.collect_set(F.struct("value", "surrogate"))).alias("_map")))
     changed = F.transform("_found", lambda v: F.coalesce(F.try_element_at("_map", v), v))
-    parts = F.zip_with(F.split("text", ENTITY, -1), F.concat(changed, F.array(F.lit(""))), lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
-    return (rows.join(maps, "_row", "left").withColumn("_found", F.when(F.col("_map").isNotNull(), found))
+    parts = F.zip_with(F.split("text", F.col("_pattern"), -1), F.concat(changed, F.array(F.lit(""))), lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
+    return (rows.join(maps, "_row", "left").withColumn("_pattern", F.when(F.col("_map").isNotNull(), pattern))
+            .withColumn("_found", F.regexp_extract_all("text", F.col("_pattern"), F.lit(0)))
             .withColumn("replaced", F.coalesce(F.size(F.filter("_found", lambda v: F.map_contains_key("_map", v))), F.lit(0)))
             .withColumn("text", F.when(F.col("_map").isNull(), F.col("text")).otherwise(F.array_join(parts, "")))
-            .drop("_row", "_map", "_found"))
+            .drop("_row", "_pattern", "_map", "_found"))

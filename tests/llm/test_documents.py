@@ -140,6 +140,17 @@ def test_surrogates_are_consistent(spark):
     assert replace_entities(table(spark, []), "k").count() == 0
 
 
+def test_cards_next_to_other_numbers_are_replaced(spark):
+    # All card numbers here are made up for the test, or well-known samples.
+    cards = {"4111111111111111 12/27": 1, "4111 1111 1111 1111 123": 1, "no 12 4111-1111-1111-1111": 1, "3782 822463 10005 1234": 1,
+             "5555 5555 5555 4444 4111 1111 1111 1111": 2, "4111 1111 1111 1111 10.20.30.40": 2, "4111 1111 1111 1112 123": 0}
+    docs = table(spark, [(i, t, None, None) for i, t in enumerate(cards)])
+    got = {r.doc_id: r for r in replace_entities(docs, "k").collect()}
+    assert [got[i].replaced for i in range(len(cards))] == list(cards.values())
+    assert not any(re.search("1111.?1111.?1111|822463|5555.?5555|10.20.30.40", got[i].text) for i in range(len(cards) - 1))
+    assert got[0].text.endswith(" 12/27") and got[1].text.endswith(" 123") and got[2].text.startswith("no 12 4")
+
+
 def test_raked_weights_meet_targets(spark):
     cells = spark.createDataFrame([("a", "x", 100), ("a", "y", 10), (None, "x", 5), (None, "y", 50)], "source string, lang string, tokens long")
     target = lambda name, shares: spark.createDataFrame(list(shares.items()), f"{name} string, target double")
