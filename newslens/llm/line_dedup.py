@@ -45,6 +45,9 @@ def _ranked(rows: DataFrame, by: list[str]) -> DataFrame:
 def repeated_lines(documents: DataFrame, min_words: int) -> DataFrame:
     """``doc_id, copy`` and the sorted positions ``gone`` of all lines in later copies."""
     lines = saved(_lines(documents), "lines")
+    # Every row has one end, so documents in several rows show by theirs.
+    if not lines.where("pos < 0").groupBy(*DOC).count().where("count > 1").isEmpty():
+        lines = saved(lines.dropDuplicates([*DOC, "at"]), "lines")
     order = Window.partitionBy(*DOC).orderBy("before")
     runs = (lines.withColumn("before", F.sum("words").over(Window.partitionBy(*DOC).orderBy("at")) - F.col("words"))
             .withColumns({"to": F.min("at").over(order.rangeBetween(min_words, Window.unboundedFollowing)),

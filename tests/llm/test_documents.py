@@ -78,6 +78,14 @@ def test_repeated_lines_leave_first_copies(spark, rows):
     assert remove_repeated_lines(table(spark, [])).count() == 0
 
 
+def test_rows_that_repeat_count_as_one_document(spark):
+    passage = "\n".join(prose(300 + i, 20) for i in range(3))
+    twice = (1, f"{prose(310, 20)}\n{passage}\n{prose(311, 20)}", "en", "a")
+    docs = table(spark, [twice, twice, (2, f"{prose(312, 20)}\n{passage}\n{prose(313, 20)}", "en", "a")])
+    got = sorted((r.doc_id, r.removed_lines) for r in remove_repeated_lines(docs).collect())
+    assert got == [(1, 0), (1, 0), (2, 3)]
+
+
 def test_packing_is_gapless_and_tight(spark, rows):
     tokenizers = pytest.importorskip("tokenizers")
     reference = tokenizers.Tokenizer.from_file(TOKENIZER)
