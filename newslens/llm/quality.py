@@ -137,7 +137,7 @@ def learn_quality(documents: DataFrame, reviews: DataFrame | None = None, sample
 
     ``reviews`` (``doc_id, quality, toxic``, each 0 or 1 or null) may cover some of them:
     reviewers then vote like one more heuristic, against texts of quality 0 or toxic 1.
-    The scorer fits about ``sample`` documents, reviewed ones if there are any.
+    The scorer fits about ``sample`` documents: reviewed ones first, then others.
     """
     votes = documents.select(F.col("doc_id").cast("long").alias("doc_id"), vote_pattern("text").alias("votes"))
     if reviews is not None:
@@ -155,9 +155,10 @@ def learn_quality(documents: DataFrame, reviews: DataFrame | None = None, sample
     poor = dict(zip(patterns.tolist(), poor_by_votes(patterns, counts).tolist()))
 
     reviewed = counts[patterns >= REVIEWED_POOR].sum()
-    share = min(1.0, sample / (reviewed or counts.sum()))
-    chosen = (votes.where((F.col("votes") >= REVIEWED_POOR) if reviewed else F.lit(True))
-              .where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30)).dropDuplicates(["doc_id"]))
+    others = counts.sum() - reviewed
+    share = F.when(F.col("votes") >= REVIEWED_POOR, min(1.0, sample / max(reviewed, 1))).otherwise(
+        min(1.0, max(sample - reviewed, 0) / max(others, 1)))
+    chosen = votes.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30)).dropDuplicates(["doc_id"])
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -132,6 +132,15 @@ def test_quality_tells_junk_from_prose(spark):
     assert score_quality(table(spark, []), learn_quality(table(spark, []))).count() == 0
 
 
+def test_few_reviews_leave_the_heuristics_their_say(spark):
+    sound = [(i, prose(i, 120), "en", "a") for i in range(60)]
+    poor = [(100 + i, " | ".join(prose(i, 60).split()), "en", "a") for i in range(10)]
+    docs = table(spark, [*sound, *poor])
+    reviews = spark.createDataFrame([(0, 1, 0), (1, 1, 0), (2, 1, 0)], "doc_id long, quality int, toxic int")
+    got = {r.doc_id: r.accepted for r in score_quality(docs, learn_quality(docs, reviews)).collect()}
+    assert all(got[i] for i, *_ in sound) and not any(got[i] for i, *_ in poor)
+
+
 def test_surrogates_are_consistent(spark):
     # All names, numbers and secrets here are made up for the test.
     mail, card, order = "jo.doe@mail.example.com", "4111111111111111", "4111111111111112"
