@@ -17,11 +17,19 @@ from newslens.llm.tables import saved
 
 _TITLE = "Mr|Mrs|Ms|Miss|Sir|Madam|Herr|Frau|Monsieur|Madame|Señor|Señora"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+_AFTER = r"""["']?\s{0,2}[=:]\s{0,2}["']?"""  # between a key word and its value
+_PHONES = (
+    r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)",
+    r"\+(?=\d(?:[ .()-]{0,3}\d){7})\d{1,3}(?:[ .-]?\(0\))?(?:[ .-]?\d{1,4}){2,6}(?!\d)",  # other groups: +33 6 12 34 56 78
+    r"(?<![\p{L}\d])\((?!(?:19|20)\d\d\))\d{2,5}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)",  # an area code, not a year
+    r"(?=\d)(?<![\p{L}\d.-])(?:(?:1-)?\d{3}-\d{3}-\d{4}|\d{3}\.\d{3}\.\d{4}|0\d(?:[ .-]\d{2}){4}|0\d{2,4}[ /-]\d{3,4}[ -]?\d{3,4})(?![\d-])",
+)
 #: What counts as an entity, payment cards aside: ``card_numbers`` finds these.
 PATTERNS = {
+    "password": rf"""(?=[^\s"'<>,;])(?<=[=:\s"'])(?<=(?i:passw(?:or)?d|passphrase|pwd){_AFTER})[^\s"'<>,;]{{3,}}[^\s"'<>,;.:)]""",
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
-    "secret": r"""(?<![A-Za-z0-9_/+-])(?=[A-Za-z0-9_/+-]{16})(?<=(?:token|secret|password|api_key|apikey)["']?\s{0,2}[=:]\s{0,2}["']?)[A-Za-z0-9_/+-]++""",
-    "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)",
+    "secret": rf"""(?<![A-Za-z0-9_/+-])(?=[A-Za-z0-9_/+-]{{16}})(?<=(?i:token|secret|(?:api|access|private)[_ -]?key){_AFTER})[A-Za-z0-9_/+-]++""",
+    "phone": "|".join(_PHONES),
     "address": rf"(?=\d)(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
     "number": r"(?=\d)(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "person": rf"(?=\p{{Lu}})(?<=\b(?:{_TITLE})\.? )\p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
@@ -63,7 +71,7 @@ def entity_pattern(text: Column) -> Column:
 
 def entity_kind(value: Column) -> Column:
     """Kind of an entity that ``entity_pattern`` found."""
-    return (F.when(value.contains("@"), "email").when(value.startswith("+"), "phone")
+    return (F.when(value.rlike(f"^(?:{PATTERNS['email']})$"), "email").when(value.rlike(f"^(?:{PATTERNS['phone']})$"), "phone")
             .when(value.rlike(rf"^{_OCTET}(?:\.{_OCTET}){{3}}$"), "address")
             .when(value.rlike(r"^\d{3}-\d{2}-\d{4}$"), "number")
             .when(value.rlike(r"^[\d -]+$") & is_card(value), "card")
@@ -83,8 +91,10 @@ def surrogate(kind: Column, value: Column, key: str, attempt: Column) -> Column:
         return out
 
     swap = lambda text: F.array_join(F.transform(F.split(text, ""), other), "")
-    hexadecimal = F.substring(F.concat(digest, F.repeat(F.sha2(digest, 512), 8)), F.lit(1), F.length(value))
-    country = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])|^\+\d", 0)
+    hexadecimal = F.substring(F.concat(digest, F.repeat(F.sha2(digest, 512), 8)), F.lit(1), F.greatest(F.length(value), F.lit(16)))
+    # Short secrets get longer surrogates: there are too few short ones for all to differ.
+    short = ~value.rlike("^(?:[_/+-]*[A-Za-z0-9]){16}[A-Za-z0-9_/+-]*$")
+    country = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])|^\+\d|^\(?0", 0)
     # A card keeps its network's first two digits, and its last digit makes the checksum right.
     body = F.concat(F.substring(value, 1, 2), F.substring(swap(value), F.lit(3), F.length(value) - 3))
     card = F.filter(F.transform(F.split(F.lit("0,1,2,3,4,5,6,7,8,9"), ","), lambda d: F.concat(body, d)),
@@ -97,7 +107,7 @@ def surrogate(kind: Column, value: Column, key: str, attempt: Column) -> Column:
             .when(kind == "phone", F.concat(country, swap(F.substring(value, F.length(country) + 1, F.length(value)))))
             .when(kind == "address", F.concat_ws(".", *((byte(F.lit(i)) % 223 + 1).cast("string") for i in range(4))))
             .when(kind == "card", card).when(kind == "person", name)
-            .when((kind == "secret") & value.rlike("^[0-9a-f]+$") & (F.length(value) <= 512), hexadecimal)
+            .when((kind == "secret") & (short | value.rlike("^[0-9a-f]+$") & (F.length(value) <= 512)), hexadecimal)
             .otherwise(swap(value)))
 
 

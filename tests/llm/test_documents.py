@@ -168,6 +168,19 @@ def test_cards_next_to_other_numbers_are_replaced(spark):
     assert got[0].text.endswith(" 12/27") and got[1].text.endswith(" 123") and got[2].text.startswith("no 12 4")
 
 
+def test_common_forms_of_secrets_and_phones_are_replaced(spark):
+    # All secrets and phone numbers here are made up for the test.
+    secrets = ["API_KEY=Zx81Kq02Lm93Np74Rs", "Token: Zx81Kq02Lm93Np74Rs", "Password: hunter2", "PASSWORD='p@ss-w0rd!'", "pwd=1234", "password: ****"]
+    phones = ["(555) 123-4567", "+33 6 12 34 56 78", "06 12 34 56 78", "555-123-4567", "020 7946 0958", "+44 20 7946 0958", "+49 (030) 555-1234"]
+    plain = ["Nature (2019) 1234-1240", "on 2024-01-02 10:30", "12 34 56 78 90", "a password is short", "+5 10 15"]
+    texts = [*secrets, *(f"Call {p} now" for p in phones), *plain]
+    got = {r.doc_id: r for r in replace_entities(table(spark, [(i, t, None, None) for i, t in enumerate(texts)]), "k").collect()}
+    assert [got[i].replaced for i in range(len(texts))] == [1] * len(secrets + phones) + [0] * len(plain)
+    values = [re.split("[=:] ?'?", t)[1].strip("'") for t in secrets] + phones
+    assert not any(v in got[i].text for i, v in enumerate(values))
+    assert all(re.fullmatch(r"Call [+\d() -]+ now", got[len(secrets) + i].text) for i in range(len(phones)))
+
+
 def test_raked_weights_meet_targets(spark):
     cells = spark.createDataFrame([("a", "x", 100), ("a", "y", 10), (None, "x", 5), (None, "y", 50)], "source string, lang string, tokens long")
     target = lambda name, shares: spark.createDataFrame(list(shares.items()), f"{name} string, target double")
