@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newslens.llm.fill_in_middle import fill_in_middle, restored_text
 from newslens.llm.language_id import identify_languages, learn_languages
 from newslens.llm.line_dedup import remove_repeated_lines
 from newslens.llm.mixing import mix_documents
@@ -16,6 +18,7 @@ from newslens.llm.quality import learn_quality, score_quality
 from newslens.llm.surrogates import replace_entities
 from newslens.llm.token_counts import TokenTotals, count_tokens, inserted
 from newslens.llm.top_products import largest_products
+from newslens.llm.vector_codes import encode_vectors, learn_codebooks, whole_vectors, with_label_errors
 from newslens.llm.vector_dedup import near_duplicate_vectors
 from newslens.session import work_dir
 from newslens.sources.tables import read_table
@@ -83,3 +86,19 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents")
     model = learn_quality(documents, read_table(spark, folder, "labels"))
     return score_quality(documents.select("doc_id", "text"), model).drop("text")
+
+
+def compressed_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """A code of four bytes for every embedding, and what it loses."""
+    vectors = whole_vectors(read_table(spark, folder, "embeddings"), parts=4, scale=1024)
+    books = learn_codebooks(vectors)
+    digest = hashlib.sha256(",".join(str(int(x)) for x in books.flat).encode()).hexdigest()
+    return (with_label_errors(encode_vectors(vectors, books))
+            .select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
+
+
+def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of all documents as fill-in-the-middle examples, and of the texts restored from these."""
+    rows = fill_in_middle(read_table(spark, folder, "documents"))
+    return rows.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("text", 256).alias("output_sha256"),
+                       F.sha2(restored_text(), 256).alias("restored_sha256"))
