@@ -15,6 +15,7 @@ from newslens.llm.mixing import mix_documents
 from newslens.llm.ngram_join import similar_documents
 from newslens.llm.packing import pack_documents
 from newslens.llm.quality import learn_quality, score_quality
+from newslens.llm.repeats import remove_repeats
 from newslens.llm.surrogates import replace_entities
 from newslens.llm.token_counts import TokenTotals, count_tokens, inserted
 from newslens.llm.top_products import largest_products
@@ -102,3 +103,9 @@ def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
     rows = fill_in_middle(read_table(spark, folder, "documents"))
     return rows.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("text", 256).alias("output_sha256"),
                        F.sha2(restored_text(), 256).alias("restored_sha256"))
+
+
+def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of all documents without strings of 400 bytes that occur more than once."""
+    return (remove_repeats(read_table(spark, folder, "documents"))
+            .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))

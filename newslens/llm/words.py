@@ -6,7 +6,7 @@ from tab to carriage return; letters A-Z count as a-z.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +38,15 @@ def _power(base: int, n: int) -> np.ndarray:
     return _powers[base]
 
 
+def running_hash(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that hashes the bytes between any starts and ends."""
+    n = len(data)
+    total = np.zeros(n + 1, dtype=np.uint64)
+    np.cumsum((data + np.uint64(1)) * _power(_BASE, n)[:n], out=total[1:])
+    back = _power(pow(_BASE, -1, 1 << 64), n)
+    return lambda start, end: mix((total[end] - total[start]) * back[start])
+
+
 def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of a text column and where each row's text begins; null is empty."""
     column = column.fill_null("").cast(pa.large_string())
