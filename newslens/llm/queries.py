@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,9 +73,12 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return mix_documents(read_table(spark, folder, "documents"))
 
 
-def documents_with_surrogates(spark: SparkSession, folder: str, key: str = "newslens") -> DataFrame:
-    """All documents with personal data replaced; pass a secret ``key`` to make it irreversible."""
-    return replace_entities(read_table(spark, folder, "documents"), key)
+def documents_with_surrogates(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    """All documents with personal data replaced.
+
+    Runs with the same secret ``key`` give the same surrogates; without one, each run draws its own.
+    """
+    return replace_entities(read_table(spark, folder, "documents"), key or secrets.token_hex(32))
 
 
 def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:

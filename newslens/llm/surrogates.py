@@ -7,7 +7,9 @@ digest, so they can be neither guessed nor undone without the key.
 
 from __future__ import annotations
 
+import unicodedata
 from functools import reduce
+from itertools import groupby
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -27,7 +29,8 @@ _PHONES = (
 #: What counts as an entity, payment cards aside: ``card_numbers`` finds these.
 PATTERNS = {
     "password": rf"""(?=[^\s"'<>,;])(?<=[=:\s"'])(?<=(?i:passw(?:or)?d|passphrase|pwd){_AFTER})[^\s"'<>,;]{{3,}}[^\s"'<>,;.:)]""",
-    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    # A domain has at most 127 labels.
+    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++){0,125}\.[A-Za-z]{2,}",
     "secret": rf"""(?<![A-Za-z0-9_/+-])(?=[A-Za-z0-9_/+-]{{16}})(?<=(?i:token|secret|(?:api|access|private)[_ -]?key){_AFTER})[A-Za-z0-9_/+-]++""",
     "phone": "|".join(_PHONES),
     "address": rf"(?=\d)(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
@@ -46,6 +49,20 @@ ALPHABETS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKL
              "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ")
 
 
+def _other_letters() -> str:
+    """All other letters that have a case, in blocks of 8 of the same script and case."""
+    known = set("".join(ALPHABETS))
+    letters = [chr(c) for c in range(0x80, 0x10000) if unicodedata.category(chr(c)) in ("Lu", "Ll") and chr(c) not in known]
+    kind = lambda c: (unicodedata.name(c, "").split(" ")[0], unicodedata.category(c))
+    groups = ("".join(g) for _, g in groupby(sorted(letters, key=kind), kind))
+    # The last block of a group is filled up with letters from its beginning.
+    return "".join(g + (g * 8)[:-len(g) % 8] for g in groups)
+
+
+OTHER_LETTERS = _other_letters()
+TRIES = 4  # surrogates of the usual length that an entity gets before they grow
+
+
 def is_card(value: Column) -> Column:
     """Whether digits, with or without spaces and hyphens, are the number of a payment card."""
     digits = F.regexp_replace(value, "[ -]", "")
@@ -79,12 +96,17 @@ def entity_kind(value: Column) -> Column:
 
 
 def surrogate(kind: Column, value: Column, key: str, attempt: Column) -> Column:
-    """The made-up value for an entity; each ``attempt`` gives another."""
+    """The made-up value for an entity; each ``attempt`` gives another.
+
+    Short names and codes have few others of their length, which may all be taken, so
+    from the fifth attempt on each is one letter or digit longer than the last.
+    """
     digest = F.sha2(F.concat_ws("|", F.lit(key), kind, value, attempt.cast("string")), 512)
     byte = lambda i: F.conv(F.substring(digest, i % 64 * 2 + 1, F.lit(2)), 16, 10).cast("int")
 
     def other(c: Column, i: Column) -> Column:
-        out = c
+        at = F.instr(F.lit(OTHER_LETTERS), c) - 1
+        out = F.when((c > "\x7f") & (at >= 0), F.substring(F.lit(OTHER_LETTERS), at - at % 8 + byte(i) % 8 + 1, F.lit(1))).otherwise(c)
         for letters in ALPHABETS:
             out = F.when(F.instr(F.lit(letters), c) > 0,
                          F.substring(F.lit(letters), byte(i) % len(letters) + 1, F.lit(1))).otherwise(out)
@@ -100,8 +122,12 @@ def surrogate(kind: Column, value: Column, key: str, attempt: Column) -> Column:
     card = F.filter(F.transform(F.split(F.lit("0,1,2,3,4,5,6,7,8,9"), ","), lambda d: F.concat(body, d)),
                     lambda v: F.call_function("luhn_check", F.regexp_replace(v, "[ -]", "")))[0]
     # A name keeps its last letter, which marks gender in many languages; its title stays as well.
-    name = F.concat(F.substring(swap(value), F.lit(1), F.length(value) - 1), F.substring(value, -1, 1))
-    return (F.when(kind == "email", F.concat(swap(F.substring_index(value, "@", 1)), F.lit("@mail"), byte(F.lit(62)).cast("string"),
+    # More letters are drawn for the last one, so that they have its script and case.
+    more = F.greatest(attempt - (TRIES - 1), F.lit(0))
+    draw = lambda letter: F.when(more == 0, "").otherwise(
+        F.array_join(F.transform(F.split(F.repeat(letter, more), ""), lambda c, i: other(c, i + 32)), ""))
+    name = F.concat(F.substring(swap(value), F.lit(1), F.length(value) - 1), draw(F.substring(value, -1, 1)), F.substring(value, -1, 1))
+    made = (F.when(kind == "email", F.concat(swap(F.substring_index(value, "@", 1)), F.lit("@mail"), byte(F.lit(62)).cast("string"),
                                              byte(F.lit(63)).cast("string"), F.lit(".example."),
                                              F.when(value.endswith(".org"), "org").when(value.endswith(".net"), "net").otherwise("com")))
             .when(kind == "phone", F.concat(country, swap(F.substring(value, F.length(country) + 1, F.length(value)))))
@@ -109,6 +135,8 @@ def surrogate(kind: Column, value: Column, key: str, attempt: Column) -> Column:
             .when(kind == "card", card).when(kind == "person", name)
             .when((kind == "secret") & (short | value.rlike("^[0-9a-f]+$") & (F.length(value) <= 512)), hexadecimal)
             .otherwise(swap(value)))
+    return (F.when(kind == "person", made).when(kind == "email", F.concat(draw(F.lit("0")), made))
+            .otherwise(F.concat(made, draw(F.lit("0")))))
 
 
 def surrogate_table(entities: DataFrame, key: str) -> DataFrame:

@@ -2,12 +2,14 @@
 
 A batch holds signed changes: documents inserted, deleted, or counted anew. It adds
 one small table of sums to the store; totals are the sum over all committed batches.
-A batch is first written under its own name and counts once its name is committed,
-so a batch that failed half-way, or is sent again, changes nothing twice.
+Each attempt at a batch writes to a folder of its own, and counts once that folder is
+committed with the batch's name. So neither a batch that is sent again nor what a failed
+attempt left behind changes anything.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -58,20 +60,20 @@ class TokenTotals:
 
     def _committed(self) -> DataFrame:
         try:
-            return self.spark.read.schema("batch string").parquet(self.commits)
+            return self.spark.read.schema("batch string, attempt string").parquet(self.commits)
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return self.spark.createDataFrame([], "batch string")
+            return self.spark.createDataFrame([], "batch string, attempt string")
 
     def commit(self, batch: str, changes: DataFrame) -> bool:
         """Add a batch of changes; returns False if a batch of that name is committed already."""
         if not self._committed().where(F.col("batch") == batch).isEmpty():
             return False
+        attempt = uuid.uuid4().hex
         (changes.groupBy(*GROUP).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
-         .withColumn("batch", F.lit(batch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(self.deltas))
-        self.spark.createDataFrame([(batch,)], "batch string").write.mode("append").parquet(self.commits)
+         .write.parquet(f"{self.deltas}/attempt={attempt}"))
+        self.spark.createDataFrame([(batch, attempt)], "batch string, attempt string").write.mode("append").parquet(self.commits)
         return True
 
     def totals(self) -> DataFrame:
@@ -79,10 +81,10 @@ class TokenTotals:
 
         Groups whose documents have all been deleted are left out.
         """
-        names = self._committed().distinct()
+        names = self._committed().select("attempt")
         if names.isEmpty():
             return self.spark.createDataFrame([], "source string, lang string, tokenizer_version string, documents long, tokens long")
-        deltas = self.spark.read.schema("source string, lang string, tokenizer_version string, documents long, tokens long, batch string").parquet(self.deltas)
-        return (deltas.join(names, "batch", "left_semi").groupBy(*GROUP)
+        deltas = self.spark.read.schema("source string, lang string, tokenizer_version string, documents long, tokens long, attempt string").parquet(self.deltas)
+        return (deltas.join(names, "attempt", "left_semi").groupBy(*GROUP)
                 .agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
                 .where("documents <> 0 or tokens <> 0"))

@@ -7,6 +7,7 @@ from functools import cache
 
 import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
@@ -29,6 +30,15 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+@cache
+def _slow_encoding(path: str) -> Tokenizer:
+    """The same tokenizer in a form that takes any text, at several times the cost."""
+    return Tokenizer.from_file(path)
+
+
 def token_ids(encoding: tiktoken.Encoding, text: str | None) -> np.ndarray:
     """Ids of the whole text; null is empty. Special tokens spelled out in it count as themselves."""
-    return encoding.encode_to_numpy(text or "", allowed_special="all").astype("<u4")
+    try:
+        return encoding.encode_to_numpy(text or "", allowed_special="all").astype("<u4")
+    except ValueError:  # its pattern can't take back about a million characters of white space
+        return np.array(_slow_encoding(encoding.name).encode(text, add_special_tokens=False).ids, "<u4")

@@ -209,3 +209,30 @@ def test_token_totals_survive_repeated_batches(spark, tmp_path):
     assert totals.commit("one", inserted(counts)) and not totals.commit("one", inserted(counts))
     assert totals.commit("two", deleted(counts.where("tokens = 7")).unionByName(revised(counts.where("tokens = 3").withColumn("old_tokens", F.lit(1)))))
     assert sorted(map(tuple, totals.totals().collect()), key=str) == [("a", "en", "v1", 1, 5), (None, None, "v1", 1, 5)]
+
+
+def test_short_and_rare_names_get_surrogates(spark):
+    # All names and addresses here are made up for the test.
+    short = [f"{a}{b}" for a in "AEIOU" for b in "bcdfghjklmnpqrstvwxyz"] + ["Անի", "Nuñ"]
+    texts = [*(f"Mr {n} came." for n in short), "x@" + "a." * 20_000, "x@" + "a." * 20_000 + "com", "ա@mail.example.com"]
+    got = {r.doc_id: r for r in replace_entities(table(spark, [(i, t, None, None) for i, t in enumerate(texts)]), "k").collect()}
+    names = [re.fullmatch(r"Mr (\w+) came\.", got[i].text)[1] for i in range(len(short))]
+    assert len(set(names)) == len(short) and not set(names) & set(short)
+    assert all(new[-1] == old[-1] for new, old in zip(names, short)) and re.match("[Ա-Ֆ][ա-ֆ]", names[-2])
+    assert [got[len(short) + i].replaced for i in range(3)] == [0, 0, 1]
+
+
+def test_token_ids_of_long_white_space():
+    tokenizers = pytest.importorskip("tokenizers")
+    reference = tokenizers.Tokenizer.from_file(TOKENIZER)
+    for text in (" " * 1_000_000, "x" + "\n" * 1_000_000 + "y"):
+        assert token_ids(load_encoding(TOKENIZER), text).tolist() == reference.encode(text, add_special_tokens=False).ids
+
+
+def test_failed_batches_leave_no_trace(spark, tmp_path):
+    counts = spark.createDataFrame([("a", "en", "v1", 5)], "source string, lang string, tokenizer_version string, tokens long")
+    totals = TokenTotals(spark, str(tmp_path))
+    stranded = inserted(counts).select("source", "lang", "tokenizer_version", "documents", "tokens")
+    stranded.write.parquet(f"{totals.deltas}/attempt=failed")  # written, but never committed
+    assert totals.commit("one", inserted(counts.where("tokens > 9"))) and totals.totals().count() == 0
+    assert totals.commit("two", inserted(counts)) and [r.tokens for r in totals.totals().collect()] == [5]
