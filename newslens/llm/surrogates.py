@@ -112,38 +112,37 @@ def surrogate(kind: Column, value: Column, key: str, attempt: Column) -> Column:
                          F.substring(F.lit(letters), byte(i) % len(letters) + 1, F.lit(1))).otherwise(out)
         return out
 
-    swap = lambda text: F.array_join(F.transform(F.split(text, ""), other), "")
+    swapped = F.array_join(F.transform(F.split(value, ""), other), "")
     hexadecimal = F.substring(F.concat(digest, F.repeat(F.sha2(digest, 512), 8)), F.lit(1), F.greatest(F.length(value), F.lit(16)))
     # Short secrets get longer surrogates: there are too few short ones for all to differ.
     short = ~value.rlike("^(?:[_/+-]*[A-Za-z0-9]){16}[A-Za-z0-9_/+-]*$")
     country = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])|^\+\d|^\(?0", 0)
     # A card keeps its network's first two digits, and its last digit makes the checksum right.
-    body = F.concat(F.substring(value, 1, 2), F.substring(swap(value), F.lit(3), F.length(value) - 3))
+    body = F.concat(F.substring(value, 1, 2), F.substring(swapped, F.lit(3), F.length(value) - 3))
     card = F.filter(F.transform(F.split(F.lit("0,1,2,3,4,5,6,7,8,9"), ","), lambda d: F.concat(body, d)),
                     lambda v: F.call_function("luhn_check", F.regexp_replace(v, "[ -]", "")))[0]
     # A name keeps its last letter, which marks gender in many languages; its title stays as well.
-    # More letters are drawn for the last one, so that they have its script and case.
     more = F.greatest(attempt - (TRIES - 1), F.lit(0))
-    draw = lambda letter: F.when(more == 0, "").otherwise(
-        F.array_join(F.transform(F.split(F.repeat(letter, more), ""), lambda c, i: other(c, i + 32)), ""))
-    name = F.concat(F.substring(swap(value), F.lit(1), F.length(value) - 1), draw(F.substring(value, -1, 1)), F.substring(value, -1, 1))
-    made = (F.when(kind == "email", F.concat(swap(F.substring_index(value, "@", 1)), F.lit("@mail"), byte(F.lit(62)).cast("string"),
+    digits = F.substring(F.translate(F.repeat(digest, 8), "abcdef", "012345"), F.lit(65), more)
+    # More letters are drawn for the last one, so that they have its script and case.
+    letters = F.array_join(F.transform(F.split(F.repeat(F.substring(value, -1, 1), more), ""), lambda c, i: other(c, i + 32)), "")
+    name = F.concat(F.substring(swapped, F.lit(1), F.length(value) - 1), F.when(more > 0, letters).otherwise(""), F.substring(value, -1, 1))
+    made = (F.when(kind == "email", F.concat(F.substring_index(swapped, "@", 1), F.lit("@mail"), byte(F.lit(62)).cast("string"),
                                              byte(F.lit(63)).cast("string"), F.lit(".example."),
                                              F.when(value.endswith(".org"), "org").when(value.endswith(".net"), "net").otherwise("com")))
-            .when(kind == "phone", F.concat(country, swap(F.substring(value, F.length(country) + 1, F.length(value)))))
+            .when(kind == "phone", F.concat(country, F.substring(swapped, F.length(country) + 1, F.length(value))))
             .when(kind == "address", F.concat_ws(".", *((byte(F.lit(i)) % 223 + 1).cast("string") for i in range(4))))
             .when(kind == "card", card).when(kind == "person", name)
             .when((kind == "secret") & (short | value.rlike("^[0-9a-f]+$") & (F.length(value) <= 512)), hexadecimal)
-            .otherwise(swap(value)))
-    return (F.when(kind == "person", made).when(kind == "email", F.concat(draw(F.lit("0")), made))
-            .otherwise(F.concat(made, draw(F.lit("0")))))
+            .otherwise(swapped))
+    return (F.when(kind == "person", made).when(kind == "email", F.concat(digits, made)).otherwise(F.concat(made, digits)))
 
 
 def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
     """``value, surrogate`` for distinct ``kind, value``: no two surrogates are equal, and none is an entity."""
-    table = entities.withColumn("attempt", F.lit(0))
+    table, next_one = entities.withColumn("attempt", F.lit(0)), surrogate(F.col("kind"), F.col("value"), key, F.col("attempt"))
     while True:
-        made = saved(table.withColumn("surrogate", surrogate(F.col("kind"), F.col("value"), key, F.col("attempt"))), "surrogates")
+        made = saved(table.withColumn("surrogate", next_one), "surrogates")
         taken = (made.groupBy("surrogate").agg(F.count("*").alias("n"), F.min(F.struct("attempt", "value")).alias("first"))
                  .where("n > 1").select("surrogate", F.col("first.value").alias("owner")))
         real = made.select(F.col("value").alias("surrogate"), F.lit(True).alias("real"))
