@@ -1,13 +1,16 @@
-"""Dictionary word segmentation (forward longest match) as an Arrow-batched UDF.
+"""Dictionary words in texts, found by an automaton in Arrow-batched functions.
 
-Longest match is a left-to-right walk whose next step depends on the
-previous token, so it is the one piece of per-text logic that runs in
-Python. The dictionary is broadcast once to each executor; each batch of
-clause arrays is cut in one pass.
+An Aho-Corasick automaton reads each text once and reports every word of the dictionary
+where it ends, however many words there are and however they overlap. Cutting a text
+into words and listing the words it contains both start from these matches. The
+dictionary is broadcast once, and each Python process builds its automaton from it.
 """
 
 from __future__ import annotations
 
+from functools import cached_property
+
+import ahocorasick
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,23 +18,45 @@ from pyspark.sql import functions as F
 SEGMENTS_TYPE = "struct<tokens:array<array<string>>,flags:array<array<int>>>"
 
 
-def cut(text: str, words: dict[str, int], lengths: list[int]) -> tuple[list[str], list[int]]:
-    """Cut ``text`` at the longest dictionary word at each position, or one
-    character where none starts. Returns the tokens and their dictionary
-    values (0 for words not in the dictionary)."""
-    tokens, values = [], []
-    i, n = 0, len(text)
-    while i < n:
-        step = 1
-        for length in lengths:
-            if length <= n - i and text[i:i + length] in words:
-                step = length
-                break
-        token = text[i:i + step]
-        tokens.append(token)
-        values.append(words.get(token, 0))
-        i += step
-    return tokens, values
+class WordFinder:
+    """Finds the words of a dictionary, each with a value, in texts."""
+
+    def __init__(self, words: dict):
+        self.words = words
+
+    def __getstate__(self) -> dict:
+        return {"words": self.words}
+
+    @cached_property
+    def automaton(self) -> ahocorasick.Automaton | None:
+        made = ahocorasick.Automaton()
+        for word in filter(None, self.words):
+            made.add_word(word, word)
+        made.make_automaton()
+        return made if len(made) else None
+
+    def found(self, text: str) -> set[str]:
+        """All distinct words that the text contains."""
+        return {word for _, word in self.automaton.iter(text)} if self.automaton else set()
+
+    def cut(self, text: str) -> tuple[list[str], list[int]]:
+        """Cut ``text`` at the longest word from each position, or one character where
+        none starts. Returns the tokens and their values (0 for all that aren't words)."""
+        longest = {}
+        if self.automaton:
+            for end, word in self.automaton.iter(text):
+                longest[end - len(word) + 1] = word  # of equal start, the longer ends later
+        tokens, values, at = [], [], 0
+        for start in sorted(longest):
+            if start >= at:
+                word = longest[start]
+                tokens += text[at:start]
+                values += [0] * (start - at)
+                tokens.append(word)
+                values.append(self.words[word])
+                at = start + len(word)
+        tokens += text[at:]
+        return tokens, values + [0] * (len(text) - at)
 
 
 def load_dictionary(words: DataFrame, value: Column | None = None) -> dict[str, int]:
@@ -47,25 +72,28 @@ def load_dictionary(words: DataFrame, value: Column | None = None) -> dict[str,
 def segmenter(words: dict[str, int]):
     """A pandas UDF mapping ``array<string>`` clauses to per-clause tokens and
     dictionary values."""
-    shared = SparkSession.active().sparkContext.broadcast(
-        (words, sorted({len(w) for w in words if w}, reverse=True)))
+    shared = SparkSession.active().sparkContext.broadcast(WordFinder(words))
 
     @F.pandas_udf(SEGMENTS_TYPE)
     def segment(clauses: pd.Series) -> pd.DataFrame:
-        words, lengths = shared.value
-        all_tokens, all_values = [], []
-        for row in clauses:
-            if row is None:
-                all_tokens.append(None)
-                all_values.append(None)
-                continue
-            toks, vals = [], []
-            for clause in row:
-                t, v = cut(clause or "", words, lengths)
-                toks.append(t)
-                vals.append(v)
-            all_tokens.append(toks)
-            all_values.append(vals)
-        return pd.DataFrame({"tokens": all_tokens, "flags": all_values})
+        cut = shared.value.cut
+        rows = [(None, None) if row is None else tuple(zip(*(cut(c or "") for c in row))) or ((), ()) for row in clauses]
+        return pd.DataFrame(rows, columns=["tokens", "flags"])
 
     return segment
+
+
+def word_lister(words: dict[str, list[str]]):
+    """A pandas UDF that lists the distinct ``(word, value)`` of all words a text contains.
+
+    Each word has a list of values; the result is sorted, and null for a null text.
+    """
+    shared = SparkSession.active().sparkContext.broadcast(WordFinder(words))
+
+    @F.pandas_udf("array<struct<word:string,value:string>>")
+    def contained(texts: pd.Series) -> pd.Series:
+        finder = shared.value
+        return pd.Series([None if text is None else sorted((w, v) for w in finder.found(text) for v in finder.words[w])
+                          for text in texts], dtype=object)
+
+    return contained

@@ -36,7 +36,8 @@ def split_drop_trailing(c: str | Column, pattern: str) -> Column:
     empty string gives one empty field.
     """
     c = col_(c)
-    stripped = F.regexp_replace(c, f"(?:{pattern})+\\z", "")
+    # Only the first delimiter of a run can begin the match, so long runs take linear time.
+    stripped = F.regexp_replace(c, f"(?<!{pattern})(?:{pattern})++\\z", "")
     return (F.when(c == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))
             .otherwise(F.split(stripped, pattern, -1)))

@@ -1,6 +1,9 @@
-"""Literal substring matching of a dictionary against texts, as an equi-join.
+"""Literal substring matching of a dictionary against texts.
 
-A theta join on ``text.contains(word)`` plans as a nested loop. Instead each
+``contained_words`` reads each text once, with the dictionary in every executor's
+memory. A dictionary too large for that is matched by an equi-join:
+
+a theta join on ``text.contains(word)`` plans as a nested loop. Instead each
 text is cut into one short window per character position (as long as the
 longest word), the window's first ``Lmin`` characters (the shortest word
 length) form an equi-join key against each word's prefix, and ``startswith``
@@ -10,10 +13,15 @@ texts times words, and each window row is a few characters wide.
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newslens.functions.segment import word_lister
+
 MAX_BROADCAST_ROWS = 2_000_000
+MAX_WORDS = 500_000  # of a dictionary that every Python process holds
 PIECE = 256
 
 
@@ -72,3 +80,23 @@ def substring_matches(texts: DataFrame, keys: list[str], text: str, dictionary:
         F.startswith(windows["window"], words["_word"])
     joined = windows.join(bounded_broadcast(words), cond, "left" if outer else "inner")
     return joined.select(*keys, "pos", F.col("_word").alias(word), *payload, *(carry or []))
+
+
+def contained_words(texts: DataFrame, keys: list[str], text: str, dictionary: DataFrame, value: str,
+                    max_words: int = MAX_WORDS) -> DataFrame:
+    """Add ``hits``: the distinct ``(word, value)`` of all words that ``text`` contains.
+
+    ``dictionary`` holds ``word`` and one row per value of it. ``keys`` identify a text
+    if the dictionary has more than ``max_words`` rows; a text is then matched by a join.
+    """
+    rows = dictionary.select("word", F.col(value).cast("string").alias("value")).where("word <> ''")
+    known = rows.limit(max_words + 1).collect()
+    if len(known) <= max_words:
+        words = defaultdict(list)
+        for word, meaning in set(map(tuple, known)):
+            words[word].append(meaning)
+        return texts.withColumn("hits", word_lister(dict(words))(text))
+    found = (substring_matches(texts.select(*keys, text), keys, text, rows, ["value"])
+             .groupBy(*keys).agg(F.sort_array(F.collect_set(F.struct("word", "value"))).alias("hits")))
+    none = F.when(F.col(text).isNotNull(), F.array().cast("array<struct<word:string,value:string>>"))
+    return texts.join(found, keys, "left").withColumn("hits", F.coalesce("hits", none))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newslens.functions.segment import load_dictionary, segmenter
-from newslens.operators.matching import bounded_broadcast, substring_matches
+from newslens.operators.matching import bounded_broadcast, contained_words
 from newslens.operators.text import clause_array, sentence_array
 
 POS, NEG, NEGATOR = 1, 2, 4
@@ -144,21 +144,13 @@ def titled_sentiment(docs: DataFrame, segment, title_weight: float = 0.25,
 # -- stock attribution -----------------------------------------------------------
 
 def sentence_mentions(docs: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Every sentence with the aliases it contains and their stock codes.
-
-    Substring matches are found by the window equi-join and regrouped per
-    sentence; partial aggregation collapses a sentence's windows inside the
-    task that produced them, so only one row per sentence is shuffled.
-    """
+    """Every sentence with the aliases it contains and their stock codes."""
     sentences = docs.select("doc_id", F.posexplode(sentence_array("text")).alias("sent_idx", "sentence"))
-    hits = substring_matches(sentences, ["doc_id", "sent_idx"], "sentence",
-                             aliases.select(F.col("alias").alias("word"), "entity_id"),
-                             ["entity_id"], carry=["sentence"], outer=True)
-    out = hits.groupBy("doc_id", "sent_idx").agg(
-        F.max("sentence").alias("sentence"),
-        F.array_sort(F.collect_set("word")).alias("aliases"),
-        F.array_sort(F.collect_set("entity_id")).alias("entities"))
-    return out.withColumn("is_anchor", F.size("aliases") > 0)
+    words = aliases.select(F.col("alias").alias("word"), "entity_id")
+    out = contained_words(sentences, ["doc_id", "sent_idx"], "sentence", words, "entity_id")
+    return out.select("doc_id", "sent_idx", "sentence", F.array_distinct("hits.word").alias("aliases"),
+                      F.array_sort(F.array_distinct("hits.value")).alias("entities"),
+                      (F.size("hits") > 0).alias("is_anchor"))
 
 
 def attribute_sentences(mentions: DataFrame, compat: bool = False,

@@ -57,6 +57,12 @@ def clean_tokens(texts: DataFrame, column: str = "tokens") -> DataFrame:
     return texts.withColumn(column, clean_token_array(column))
 
 
+def corpus_tokens(tokens: str | Column) -> Column:
+    """Tokens that a segmented corpus keeps: no white space or punctuation, and
+    nothing that would break the lines or fields it is written in."""
+    return F.filter(tokens, lambda t: ~t.rlike(r"\A\p{IsWhite_Space}*\z") & ~t.isin("，", "。") & ~t.rlike("[,\t\n\r]"))
+
+
 def tagged_words(tagged: str | Column) -> Column:
     """Kept ``word/pos`` tokens of a space-joined tagged sentence as structs.
 

@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 from newslens.functions.strings import stock_code_list, utc_day
 from newslens.functions.segment import load_dictionary, segmenter
 from newslens.operators import sentiment as S
+from newslens.operators.matching import contained_words
+from newslens.operators.text import corpus_tokens
 from newslens.plans import readership as RP
 from newslens.plans import text as TP
 from newslens.session import work_dir
+from newslens.sources.corpus import write_token_corpus
 from newslens.sources.dictionaries import segmentation_dictionary
 from newslens.sources.tables import read_table
 
@@ -44,6 +47,52 @@ def segment_words(spark: SparkSession, folder: str) -> DataFrame:
     return S.segment_words(TP.docs(spark, folder), ["doc_id"], "text", seg)
 
 
+def segmented_news_corpus(spark: SparkSession, folder: str, out_path: str | None = None,
+                          user_words: DataFrame | None = None) -> DataFrame:
+    """Cut all articles into words, as the corpus that vector training and similarity read.
+
+    Words are those of the sentiment lists and stock aliases, and ``user_words`` (a
+    ``word`` column; by default the gazetteer and all words with a vector). Writes the
+    corpus as text lines to ``<out_path>/lines`` and as a table to ``<out_path>/table``,
+    and returns the table.
+    """
+    if user_words is None:
+        user_words = TP.gazetteer(spark, folder).select("word").unionByName(TP.word_vectors(spark, folder).select("word"))
+    words = segmentation_dictionary(TP.lexicon(spark, folder), TP.aliases(spark, folder)).unionByName(user_words.select("word"))
+    cut = segmenter(load_dictionary(words.distinct()))(F.array("content"))
+    out_path = out_path or work_dir(spark, "segmented_news_corpus")
+    (read_table(spark, folder, "news_info").filter(F.col("content").isNotNull())
+     .select("news_id", utc_day("news_time").alias("day"), "title", corpus_tokens(F.get(cut["tokens"], 0)).alias("tokens"))
+     .write.mode("overwrite").parquet(f"{out_path}/table"))
+    corpus = spark.read.parquet(f"{out_path}/table")
+    write_token_corpus(corpus, f"{out_path}/lines")
+    return corpus
+
+
+def stock_connections(spark: SparkSession, folder: str) -> DataFrame:
+    """People, places, organisations and other stocks named in the same sentences as each stock.
+
+    ``lift`` compares the sentences that name both with what chance would give: above 1,
+    the two are connected.
+    """
+    aliases = TP.aliases(spark, folder)
+    words = TP.gazetteer(spark, folder).join(aliases.select(F.col("alias").alias("word")), "word", "left_anti")
+    named = contained_words(_mentions(spark, folder), ["doc_id", "sent_idx"], "sentence", words, "tag")
+    stocks = F.transform("entities", lambda s: F.struct(s.alias("entity"), F.lit("STOCK").alias("tag")))
+    others = F.transform("hits", lambda h: F.struct(h["word"].alias("entity"), h["value"].alias("tag")))
+    rows = named.select("doc_id", "entities", F.concat(stocks, others).alias("all"))
+    rows.write.mode("overwrite").parquet(path := work_dir(spark, "named"))
+    rows = spark.read.schema(rows.schema).parquet(path)
+    alone = rows.select(F.explode("all").alias("e")).groupBy("e.tag", "e.entity").agg(F.count("*").alias("n"))
+    pairs = (rows.select("doc_id", F.explode("entities").alias("stock"), "all").select("doc_id", "stock", F.explode("all").alias("e"))
+             .where("e.tag <> 'STOCK' or e.entity <> stock").groupBy("stock", "e.tag", "e.entity")
+             .agg(F.count("*").alias("sentences"), F.countDistinct("doc_id").alias("articles")))
+    of_stock = alone.where("tag = 'STOCK'").select(F.col("entity").alias("stock"), F.col("n").alias("s"))
+    lift = F.col("sentences").cast("double") * F.lit(rows.count()) / (F.col("s") * F.col("n"))
+    return (pairs.join(of_stock, "stock").join(alone, ["tag", "entity"])
+            .select("stock", "tag", "entity", "sentences", "articles", lift.alias("lift")))
+
+
 def sentence_mentions(spark: SparkSession, folder: str) -> DataFrame:
     return _mentions(spark, folder).select("doc_id", "sent_idx", "sentence", "aliases",
                                            "entities", "is_anchor")
@@ -180,6 +229,22 @@ def hot_news_sentiment(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- the same results as SQL (DuckDB) ---------------------------------------------
 
+STOCK_CONNECTIONS_SQL = r"""
+WITH named AS MATERIALIZED (
+  SELECT doc_id, sent_idx, sentence, entities FROM sentence_mentions
+), words AS (
+  SELECT word, tag FROM gazetteer WHERE word NOT IN (SELECT alias FROM aliases)
+), e AS MATERIALIZED (
+  SELECT doc_id, sent_idx, 'STOCK' AS tag, unnest(entities) AS entity FROM named
+  UNION ALL SELECT doc_id, sent_idx, tag, word FROM named JOIN words ON contains(sentence, word)
+), n AS (SELECT tag, entity, count(*) AS n FROM e GROUP BY ALL)
+SELECT s.entity AS stock, e.tag, e.entity, count(*) AS sentences, count(DISTINCT e.doc_id) AS articles,
+       count(*)::DOUBLE * (SELECT count(*) FROM named) / (any_value(a.n) * any_value(b.n)) AS lift
+FROM e s JOIN e USING (doc_id, sent_idx)
+JOIN n a ON a.tag = 'STOCK' AND a.entity = s.entity JOIN n b ON b.tag = e.tag AND b.entity = e.entity
+WHERE s.tag = 'STOCK' AND (e.tag <> 'STOCK' OR e.entity <> s.entity)
+GROUP BY s.entity, e.tag, e.entity"""
+
 MENTIONS_SQL_CTE = TP.SPLIT_SENTENCES_SQL.replace("\nSELECT doc_id, CAST(i - 1 AS INTEGER) AS sent_idx, s[i] AS sentence\nFROM k, range(1, len(s) + 1) AS r(i)", "") + r""",
 s AS (
   SELECT doc_id, CAST(i - 1 AS INTEGER) AS sent_idx, s[i] AS sentence

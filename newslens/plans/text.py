@@ -116,10 +116,10 @@ fields AS (
   SELECT string_split(regexp_replace(line, '\t+$', ''), chr(9)) AS f, line
   FROM seg_news
 ), corpus AS (
-  SELECT CAST(f[1] AS BIGINT) AS news_id,
+  SELECT TRY_CAST(f[1] AS BIGINT) AS news_id,
          CASE WHEN f[4] = '' THEN [''] WHEN regexp_replace(f[4], ',+$', '') = '' THEN []::VARCHAR[]
               ELSE string_split(regexp_replace(f[4], ',+$', ''), ',') END AS tokens
-  FROM fields WHERE len(f) = 4 AND regexp_full_match(f[1], '[0-9]+')
+  FROM fields WHERE len(f) = 4 AND regexp_full_match(f[1], '[0-9]+') AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL
 )"""
 
 READ_TOKEN_CORPUS_SQL = "WITH " + TOKEN_CORPUS_SQL_CTE + " SELECT news_id, tokens FROM corpus"

@@ -14,13 +14,25 @@ def read_token_corpus(lines: DataFrame) -> DataFrame:
     """``id<TAB>day<TAB>title<TAB>tok,tok,...`` lines as ``(news_id, tokens)``.
 
     Trailing empty fields are removed before counting; lines must have
-    exactly four fields and an integer id. Inner empty tokens are kept.
+    exactly four fields and an integer id of at most 64 bits. Inner empty tokens are kept.
     """
     fields = split_drop_trailing("line", "\t")
     return (lines.select(fields.alias("f"))
             .filter((F.size("f") == 4) & F.get("f", 0).rlike(r"\A[0-9]+\z"))
-            .select(F.get("f", 0).cast("long").alias("news_id"),
-                    split_drop_trailing(F.get("f", 3), ",").alias("tokens")))
+            .select(F.get("f", 0).try_cast("long").alias("news_id"),
+                    split_drop_trailing(F.get("f", 3), ",").alias("tokens"))
+            .filter(F.col("news_id").isNotNull()))
+
+
+def write_token_corpus(articles: DataFrame, path: str) -> None:
+    """Write ``news_id, day, title, tokens`` as lines that :func:`read_token_corpus` reads.
+
+    White space in titles becomes a plain space, so that it can't end a field.
+    Articles without tokens are left out, as their lines would lack a field.
+    """
+    title = F.regexp_replace(F.coalesce("title", F.lit("")), r"\s", " ")
+    line = F.concat_ws("\t", F.col("news_id").cast("string"), F.col("day").cast("string"), title, F.array_join("tokens", ","))
+    articles.filter(F.size("tokens") > 0).select(line.alias("value")).write.mode("overwrite").text(path)
 
 
 def read_title_corpus(lines: DataFrame) -> DataFrame:

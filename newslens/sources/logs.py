@@ -56,9 +56,9 @@ def read_log_lines(spark: SparkSession, glob: str) -> DataFrame:
     """Plain text log files as ``(file, line_no, line)``, one row per line.
 
     Text splits carry no line positions, so ``line_no`` is null here; the
-    parsed visits do not depend on it.
+    parsed visits do not depend on it. A carriage return belongs to its line.
     """
-    return (spark.read.text(glob)
+    return (spark.read.option("lineSep", "\n").text(glob)
             .select(F.col("_metadata.file_path").alias("file"),
                     F.lit(None).cast("long").alias("line_no"),
                     F.col("value").alias("line")))

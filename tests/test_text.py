@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from newslens.functions.segment import cut
+from newslens.functions.segment import WordFinder
 from newslens.operators import text as T
 from newslens.plans import text as P
 
@@ -48,9 +48,9 @@ def test_clean_tokens(spark):
 
 def test_longest_match_segmentation():
     words = {"甲乙": 0, "甲乙丙": 0, "丙丁": 0}
-    toks, _ = cut("甲乙丙丁戊甲乙", words, [3, 2])
+    toks, _ = WordFinder(words).cut("甲乙丙丁戊甲乙")
     assert toks == ["甲乙丙", "丁", "戊", "甲乙"]
-    assert cut("a 𠀀b", {}, [])[0] == ["a", " ", "𠀀", "b"]
+    assert WordFinder({}).cut("a 𠀀b")[0] == ["a", " ", "𠀀", "b"]
 
 
 def test_explode_chars_skips_malformed_tokens(spark):
