@@ -13,7 +13,7 @@ from newslens.operators.matching import contained_words
 from newslens.operators.text import corpus_tokens
 from newslens.plans import readership as RP
 from newslens.plans import text as TP
-from newslens.session import work_dir
+from newslens.session import stored, work_dir
 from newslens.sources.corpus import write_token_corpus
 from newslens.sources.dictionaries import segmentation_dictionary
 from newslens.sources.tables import read_table
@@ -80,9 +80,7 @@ def stock_connections(spark: SparkSession, folder: str) -> DataFrame:
     named = contained_words(_mentions(spark, folder), ["doc_id", "sent_idx"], "sentence", words, "tag")
     stocks = F.transform("entities", lambda s: F.struct(s.alias("entity"), F.lit("STOCK").alias("tag")))
     others = F.transform("hits", lambda h: F.struct(h["word"].alias("entity"), h["value"].alias("tag")))
-    rows = named.select("doc_id", "entities", F.concat(stocks, others).alias("all"))
-    rows.write.mode("overwrite").parquet(path := work_dir(spark, "named"))
-    rows = spark.read.schema(rows.schema).parquet(path)
+    rows = stored(named.select("doc_id", "entities", F.concat(stocks, others).alias("all")), "named")
     alone = rows.select(F.explode("all").alias("e")).groupBy("e.tag", "e.entity").agg(F.count("*").alias("n"))
     pairs = (rows.select("doc_id", F.explode("entities").alias("stock"), "all").select("doc_id", "stock", F.explode("all").alias("e"))
              .where("e.tag <> 'STOCK' or e.entity <> stock").groupBy("stock", "e.tag", "e.entity")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from newslens.operators import embeddings as E
 from newslens.operators import similarity as M
+from newslens.operators.neighbours import related_rows
 from newslens.operators.text import clean_token_array
 from newslens.plans import text as TP
 from newslens.session import work_dir
@@ -91,6 +92,13 @@ def _article_vectors(spark: SparkSession, folder: str):
     return pairs.join(left, "left_id").join(right, "right_id")
 
 
+def related_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most similar other articles of every article, for links to related news."""
+    vectors = E.mean_text_vectors(articles(spark, folder), ["news_id"], "tokens", TP.word_vectors(spark, folder), DIM)
+    return related_rows(vectors.select(F.col("news_id").alias("id"), "vector")).select(
+        F.col("id").alias("news_id"), "rank", F.col("other").alias("neighbor_id"), "cosine")
+
+
 def dense_cosine(spark: SparkSession, folder: str) -> DataFrame:
     return _article_vectors(spark, folder).select(
         "left_id", "right_id", M.dense_cosine(F.col("a"), F.col("b")).alias("cosine"))
