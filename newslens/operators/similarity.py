@@ -111,6 +111,10 @@ def _n_blocks(df: DataFrame, block_size: int) -> int:
     return max(1, math.ceil(df.count() / block_size))
 
 
+def vocabulary_block(key: str, blocks: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")
+
+
 def block_pairs(left: DataFrame, left_key: list[str], right: DataFrame, right_key: str,
                 block_size: int):
     """Grouped pairs of left blocks and right blocks, ready for a cogroup.
@@ -123,7 +127,7 @@ def block_pairs(left: DataFrame, left_key: list[str], right: DataFrame, right_ke
     n_left, n_right = _n_blocks(left, block_size), _n_blocks(right, block_size)
     lrep = (left.withColumn("_lb", F.pmod(F.xxhash64(*left_key), F.lit(n_left)).cast("int"))
             .withColumn("_rb", F.explode(F.sequence(F.lit(0), F.lit(n_right - 1)))))
-    rrep = (right.withColumn("_rb", F.pmod(F.xxhash64(right_key), F.lit(n_right)).cast("int"))
+    rrep = (right.withColumn("_rb", vocabulary_block(right_key, n_right))
             .withColumn("_lb", F.explode(F.sequence(F.lit(0), F.lit(n_left - 1)))))
     return lrep.groupBy("_lb", "_rb").cogroup(rrep.groupBy("_lb", "_rb"))
 
@@ -203,56 +207,63 @@ def nearest_words(vectors: DataFrame, k: int = 10, block_size: int = DEFAULT_BLO
             .select("word", "rank", "neighbor", "cosine"))
 
 
-def similarity_profiles(texts: DataFrame, keys: list[str], tokens: str, vectors: DataFrame,
-                        block_size: int = DEFAULT_BLOCK) -> DataFrame:
-    """For texts with a known (non-zero) token: per non-zero vocabulary word
-    ``v``, the maximum cosine of ``v`` with the text's known tokens."""
+def profile_blocks(texts: DataFrame, keys: list[str], tokens: str, vectors: DataFrame,
+                   block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    """For texts with a known (non-zero) token, one row per block of the vocabulary.
+
+    ``best`` holds, for the block's words in order, the maximum cosine of each with
+    the text's known tokens, and ``square`` the sum of their squares.
+    """
     nz = vectors.filter(is_nonzero("vector"))
     known = (texts.select(*keys, F.explode(F.array_distinct(tokens)).alias("word"))
              .join(nz, "word").select(*keys, "vector"))
     right = nz.select(F.col("word").alias("key"), F.col("vector").alias("kvec"))
     types = dict(texts.dtypes)
-    schema = ", ".join([f"{k} {types[k]}" for k in keys] + ["key string", "value double"])
+    schema = ", ".join([f"{k} {types[k]}" for k in keys] + ["block int, best array<double>, square double"])
 
-    def profile(lp: pd.DataFrame, rp: pd.DataFrame) -> pd.DataFrame:
+    def profile(block: tuple, lp: pd.DataFrame, rp: pd.DataFrame) -> pd.DataFrame:
         if lp.empty or rp.empty:
-            return pd.DataFrame({**{k: [] for k in keys}, "key": [], "value": []})
+            return pd.DataFrame({c: [] for c in [*keys, "block", "best", "square"]})
         lp = lp.sort_values(keys, kind="stable").reset_index(drop=True)
         tm, _ = _unit_rows(_matrix(lp["vector"]))
-        km, _ = _unit_rows(_matrix(rp["kvec"]))
-        sims = tm @ km.T
-        text_ids = lp[keys].drop_duplicates().reset_index(drop=True)
+        km, _ = _unit_rows(_matrix(rp.sort_values("key")["kvec"]))
         starts = np.flatnonzero(~lp[keys].duplicated().to_numpy())
-        best_v = np.maximum.reduceat(sims, starts, axis=0)
-        n_k = len(rp)
-        out = {k: np.repeat(text_ids[k].to_numpy(), n_k) for k in keys}
-        out["key"] = np.tile(rp["key"].to_numpy(), len(text_ids))
-        out["value"] = best_v.ravel()
-        return pd.DataFrame(out)
+        best = np.maximum.reduceat(tm @ km.T, starts, axis=0)
+        return lp.loc[starts, keys].assign(block=block[1], best=list(best), square=(best * best).sum(axis=1))
 
     return block_pairs(known, keys, right, "key", block_size).applyInPandas(profile, schema)
 
 
+def similarity_profiles(texts: DataFrame, keys: list[str], tokens: str, vectors: DataFrame,
+                        block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    """For texts with a known (non-zero) token: per non-zero vocabulary word
+    ``v``, the maximum cosine of ``v`` with the text's known tokens."""
+    nz = vectors.filter(is_nonzero("vector"))
+    words = (nz.groupBy(vocabulary_block("word", _n_blocks(nz, block_size)).alias("block"))
+             .agg(F.sort_array(F.collect_list("word")).alias("words")))
+    return (profile_blocks(texts, keys, tokens, vectors, block_size).join(words, "block")
+            .select(*keys, F.inline(F.arrays_zip(F.col("words").alias("key"), F.col("best").alias("value")))))
+
+
 def profile_pair_similarity(texts: DataFrame, keys: list[str], tokens: str, vectors: DataFrame,
                             pairs: DataFrame, left: list[str], right: list[str],
                             block_size: int = DEFAULT_BLOCK) -> DataFrame:
     """Cosine of the similarity profiles of the two texts of each pair.
 
-    Profiles are computed once per text; the pair's dot product and both
-    squared norms are sums over vocabulary words. ``left`` and ``right``
+    Profiles are computed once per text, in blocks of the vocabulary. A pair's dot
+    product and both squared norms are sums over these blocks. ``left`` and ``right``
     name the pair columns holding each side's key columns.
     """
-    prof = similarity_profiles(texts, keys, tokens, vectors, block_size)
-    a = prof.select(*[F.col(k).alias(c) for k, c in zip(keys, left)], "key",
-                    F.col("value").alias("va"))
-    b = prof.select(*[F.col(k).alias(c) for k, c in zip(keys, right)], "key",
-                    F.col("value").alias("vb"))
+    prof = profile_blocks(texts, keys, tokens, vectors, block_size)
+    a = prof.select(*[F.col(k).alias(c) for k, c in zip(keys, left)], "block",
+                    F.col("best").alias("va"), F.col("square").alias("sa"))
+    b = prof.select(*[F.col(k).alias(c) for k, c in zip(keys, right)], "block",
+                    F.col("best").alias("vb"), F.col("square").alias("sb"))
     pair_cols = list(pairs.columns)
-    sums = (pairs.join(a, left).join(b, right + ["key"])
+    sums = (pairs.join(a, left).join(b, right + ["block"])
             .groupBy(*pair_cols)
-            .agg(F.sum(F.col("va") * F.col("vb")).alias("d"),
-                 F.sum(F.col("va") * F.col("va")).alias("na"),
-                 F.sum(F.col("vb") * F.col("vb")).alias("nb")))
+            .agg(F.sum(dot(F.col("va"), F.col("vb"))).alias("d"),
+                 F.sum("sa").alias("na"), F.sum("sb").alias("nb")))
     sim = F.when((F.col("na") > 0) & (F.col("nb") > 0),
                  F.col("d") / (F.sqrt("na") * F.sqrt("nb")))
     return pairs.join(sums.select(*pair_cols, sim.alias("similarity")), pair_cols, "left")
