@@ -266,7 +266,7 @@ def approx_visit_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_visits_merge(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Merge each arrival day's log rows, in date order, into a persistent table."""
+    """Add each arrival day's log rows once to a persistent table of daily totals."""
     from newslens.streaming.merge import merge_daily_visits
     target = target or work_dir(spark, "daily_visits_merge")
     return merge_daily_visits(spark, read_table(spark, folder, "visit_log"), target)

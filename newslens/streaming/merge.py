@@ -1,16 +1,19 @@
-"""Per-arrival-day merge of visit totals into a persistent table.
-
-The target is a Parquet table partitioned by ``day``. A batch (all log rows
-of one arrival day) is summed per (day, url) and merged in three
-steps: the merged rows of the days it touches are staged, the staged days
-replace those partitions (dynamic partition overwrite, so untouched days
-are not rewritten), and a marker file records the batch as applied. A rerun skips applied
-batches and resumes a fully staged one from its staged rows, so no batch is ever
-added twice.
+"""A persistent table of daily visit totals that grows by small deltas.
+
+The log files of one arrival day are a batch. A merge sums the lines of all batches
+that are new, writes the sums as one delta, and commits it with the names of these
+batches. Totals are the sum over all committed deltas, so a merge writes in proportion
+to what arrived, however many older days late lines reach. After ``COMPACT_AFTER``
+deltas their sum replaces them. Each attempt has a folder of its own: what a failed
+one leaves behind is never committed, and a batch that is sent again changes nothing.
+One merge may run at a time.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,68 +21,63 @@ from newslens.operators import readership as R
 from newslens.sources.logs import parse_visit_log
 
 ARRIVAL = r"tele/([0-9]{4}-[0-9]{2}-[0-9]{2})/"
+COMPACT_AFTER = 30
+TOTALS = "day date, url string, visits long"
+#: A commit adds a delta of some batches, or puts their sum in place of all deltas before.
+COMMIT = "version long, delta string, replaces boolean, batches array<string>"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+def _commits(spark: SparkSession, target: str) -> list:
+    try:
+        return spark.read.schema(COMMIT).parquet(f"{target}/commits").orderBy("version").collect()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
-    return fs.exists(hpath)
+def _live(commits: list) -> list[str]:
+    """The deltas that count: the last sum and all after it."""
+    first = max((i for i, c in enumerate(commits) if c.replaces), default=0)
+    return [c.delta for c in commits[first:]]
 
 
-def _mark(spark: SparkSession, path: str) -> None:
-    fs, hpath = _fs(spark, path)
-    fs.create(hpath, True).close()
+def _add(spark: SparkSession, target: str, totals: DataFrame, commits: list, batches: list[str], replaces: bool) -> None:
+    delta = uuid.uuid4().hex
+    totals.write.parquet(f"{target}/deltas/delta={delta}")
+    version = max((c.version for c in commits), default=0) + 1
+    (spark.createDataFrame([(version, delta, replaces, batches)], COMMIT).coalesce(1)
+     .write.mode("append").parquet(f"{target}/commits"))
 
 
 def applied_batches(spark: SparkSession, target: str) -> set[str]:
-    """Arrival days already merged (one marker file per applied batch)."""
-    fs, hpath = _fs(spark, f"{target}/_applied")
-    if not fs.exists(hpath):
-        return set()
-    return {st.getPath().getName() for st in fs.listStatus(hpath)}
-
-
-def arrival_days(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("arrival", F.regexp_extract("file", ARRIVAL, 1))
-
-
-def merge_batch(spark: SparkSession, batch_rows: DataFrame, target: str, batch: str,
-                applied: set[str] | None = None) -> None:
-    applied = applied_batches(spark, target) if applied is None else applied
-    if batch in applied:
-        return
-    staged = f"{target}/_staged/batch={batch}"
-    if not _exists(spark, f"{staged}/_SUCCESS"):
-        sums = R.daily_visits(parse_visit_log(batch_rows))
-        if _exists(spark, f"{target}/data"):
-            current = spark.read.parquet(f"{target}/data").join(
-                sums.select("day").distinct(), "day", "left_semi")
-            merged = (current.unionByName(sums).groupBy("day", "url")
-                      .agg(F.sum("visits").alias("visits")))
-        else:
-            merged = sums
-        merged.write.mode("overwrite").parquet(staged)
-    (spark.read.parquet(staged).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{target}/data"))
-    _mark(spark, f"{target}/_applied/{batch}")
-
-
-def merge_daily_visits(spark: SparkSession, lines: DataFrame, target: str) -> DataFrame:
-    """Apply every arrival day of ``lines`` in date order, then return the table."""
-    tagged = arrival_days(lines).persist()
-    batches = sorted(r.arrival for r in tagged.select("arrival").distinct().collect())
-    applied = applied_batches(spark, target)
-    for batch in batches:
-        merge_batch(spark, tagged.filter(F.col("arrival") == batch).drop("arrival"), target,
-                    batch, applied)
-    tagged.unpersist()
-    return read_daily_visits(spark, target)
+    """Arrival days already merged."""
+    return {b for c in _commits(spark, target) for b in c.batches}
 
 
 def read_daily_visits(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(f"{target}/data").select("day", "url", "visits")
+    """The current total visits per (day, url)."""
+    live = _live(_commits(spark, target))
+    if not live:
+        return spark.createDataFrame([], TOTALS)
+    deltas = spark.read.schema(TOTALS).parquet(*(f"{target}/deltas/delta={d}" for d in live))
+    return deltas.groupBy("day", "url").agg(F.sum("visits").alias("visits"))
+
+
+def merge_daily_visits(spark: SparkSession, lines: DataFrame, target: str,
+                       compact_after: int = COMPACT_AFTER) -> DataFrame:
+    """Add all arrival days of ``lines`` that aren't in the table yet, then return it.
+
+    A day counts as arrived even if none of its lines is valid.
+    """
+    tagged = lines.withColumn("arrival", F.regexp_extract("file", ARRIVAL, 1))
+    commits = _commits(spark, target)
+    applied = {b for c in commits for b in c.batches}
+    new = sorted({r.arrival for r in tagged.select("arrival").distinct().collect()} - applied)
+    if new:
+        sums = R.daily_visits(parse_visit_log(tagged.filter(F.col("arrival").isin(new))))
+        _add(spark, target, sums, commits, new, False)
+        commits = _commits(spark, target)
+        if len(_live(commits)) > compact_after:
+            _add(spark, target, read_daily_visits(spark, target), commits, [], True)
+    return read_daily_visits(spark, target)

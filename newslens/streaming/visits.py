@@ -18,6 +18,10 @@ from newslens.operators import readership as R
 from newslens.sources.logs import parse_visit_log
 
 LOG_SCHEMA = "file string, line_no long, line string"
+# Declared, as batches without a valid line leave folders without a file.
+CHANGES = "day date, url string, visits long, batch_id int"
+REPORT = ("rank int, news_id long, url string, title string, sentiment int, visits long, "
+          "stock string, day date")
 
 
 def log_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
@@ -32,7 +36,7 @@ def running_totals(lines: DataFrame) -> DataFrame:
 
 def latest_totals(spark: SparkSession, changes: str) -> DataFrame:
     """The current total per (day, url): its row from the newest batch."""
-    rows = spark.read.parquet(changes)
+    rows = spark.read.schema(CHANGES).parquet(changes)
     w = Window.partitionBy("day", "url").orderBy(F.desc("batch_id"))
     return (rows.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1)
             .select("day", "url", "visits"))
@@ -87,8 +91,9 @@ def run_hot_news_stream(spark: SparkSession, landing: str, news: DataFrame, chec
              .foreachBatch(_report_writer(spark, changes, report, stock, k))
              .trigger(availableNow=True).start())
     query.awaitTermination()
+    stock.unpersist()
 
 
 def read_report(spark: SparkSession, report: str) -> DataFrame:
-    return spark.read.parquet(report).select("day", "rank", "news_id", "url", "title",
+    return spark.read.schema(REPORT).parquet(report).select("day", "rank", "news_id", "url", "title",
                                              "sentiment", "visits", "stock")
