@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newslens.operators.embeddings import is_nonzero
-from newslens.operators.ranking import unit_vector
+from newslens.operators.neighbours import related_rows
+from newslens.session import stored
 
 
 def approx_daily_distinct_urls(visits: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -72,42 +71,19 @@ def approx_top_urls(visits: DataFrame, k: int = 10, counters: int = 4000) -> Dat
             .select("day", "rank", "url", F.col("est").cast("double").alias("visits_est")))
 
 
-def approx_nearest_words(vectors: DataFrame, k: int = 10, clusters: int | None = None,
-                         probe_share: float = 0.5, seed: int = 7) -> DataFrame:
-    """Approximate ``k`` nearest words by cosine with an inverted-file index.
+def approx_nearest_words(vectors: DataFrame, k: int = 10) -> DataFrame:
+    """Approximate ``k`` nearest words by cosine, from a neighbour graph.
 
-    Unit vectors are clustered with k-means (about sqrt(n) clusters); each
-    word is compared exactly only with the members of its nearest clusters, a
-    ``probe_share`` of all. Word vectors have no sharp clusters, so recall follows
-    the share searched, not the number of clusters, and stays the same as the
-    vocabulary grows.
+    Each word is compared with some hundred random words and then, in a few rounds,
+    with the neighbours of its neighbours. That bounds the comparisons of a word
+    whatever the size of the vocabulary, so the share of all pairs that is compared
+    falls as the vocabulary grows. Reported cosines are exact.
     """
-    nz = vectors.filter(is_nonzero("vector")).select("word", unit_vector(F.col("vector")).alias("u"))
-    n = nz.count()
-    c = clusters or max(1, int(round(n ** 0.5)))
-    feats = nz.withColumn("features", array_to_vector("u"))
-    model = KMeans(k=c, seed=seed, maxIter=20, featuresCol="features",
-                   predictionCol="cluster").fit(feats)
-    members = model.transform(feats).select("word", "u", "cluster")
-    centers = np.asarray(model.clusterCenters())
-    spark = vectors.sparkSession
-    bc = spark.sparkContext.broadcast(centers)
-    take = max(1, -(-int(1000 * probe_share) * len(centers) // 1000))
-
-    def nearest_clusters(batches):
-        cent = bc.value
-        for pdf in batches:
-            m = np.stack([np.asarray(u) for u in pdf["u"]]) if len(pdf) else np.zeros((0, cent.shape[1]))
-            order = np.argsort(-(m @ cent.T), axis=1)[:, :take]
-            yield pd.DataFrame({"word": pdf["word"], "u": pdf["u"], "probe": list(order)})
-
-    probed = (nz.mapInPandas(nearest_clusters, "word string, u array<double>, probe array<int>")
-              .select("word", "u", F.explode("probe").alias("cluster")))
-    cand = probed.join(members.select(F.col("word").alias("neighbor"), F.col("u").alias("v"),
-                                      "cluster"), "cluster")
-    cand = (cand.filter(F.col("word") != F.col("neighbor"))
-            .select("word", "neighbor", F.aggregate(F.zip_with("u", "v", lambda a, b: a * b),
-                                                    F.lit(0.0), lambda s, x: s + x).alias("cosine")))
+    # Numbered in the order of words, so that equal cosines rank by word.
+    words = stored(vectors.filter(is_nonzero("vector")).orderBy("word")
+                   .select(F.monotonically_increasing_id().alias("id"), "word", "vector"), "words")
+    near = (related_rows(words.select("id", "vector"), k)
+            .join(words.select("id", "word"), "id")
+            .join(words.select(F.col("id").alias("other"), F.col("word").alias("neighbor")), "other"))
     w = Window.partitionBy("word").orderBy(F.desc(F.round("cosine", 9)), "neighbor")
-    return (cand.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-            .select("word", "rank", "neighbor", "cosine"))
+    return near.select("word", F.row_number().over(w).alias("rank"), "neighbor", "cosine")

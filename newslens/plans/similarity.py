@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newslens.operators import approx
 from newslens.operators import embeddings as E
 from newslens.operators import similarity as M
 from newslens.operators.neighbours import related_rows
@@ -159,5 +160,5 @@ def event_title_similarity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_nearest_words(spark: SparkSession, folder: str) -> DataFrame:
-    from newslens.operators.approx import approx_nearest_words as ivf
-    return ivf(TP.word_vectors(spark, folder))
+    """Nearly the ten nearest words of every word, without comparing all pairs."""
+    return approx.approx_nearest_words(TP.word_vectors(spark, folder))

@@ -35,9 +35,19 @@ def write_token_corpus(articles: DataFrame, path: str) -> None:
     articles.filter(F.size("tokens") > 0).select(line.alias("value")).write.mode("overwrite").text(path)
 
 
-def read_title_corpus(lines: DataFrame) -> DataFrame:
-    """One comma-joined token list per line (no id): ``(tokens)``."""
-    return lines.select(split_drop_trailing("line", ",").alias("tokens"))
+def read_title_files(spark: SparkSession, path: str) -> DataFrame:
+    """Headlines from text files: an event per file, a headline of comma-joined words per line.
+
+    Files are named by their event's number, such as ``1024.txt``; another name ends the
+    job. Returns ``event_id, news_id, tokens`` like the table of headlines. As the files
+    name no articles, ``news_id`` is the headline's line number, from 1.
+    """
+    files = spark.read.text(path, wholetext=True).select("value", F.col("_metadata.file_name").alias("name"))
+    # The line break at the end of a file begins no further headline.
+    lines = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n", -1)
+    return (files.where("value <> ''")
+            .select(F.regexp_replace("name", r"\.[^.]*\z", "").cast("long").alias("event_id"), F.posexplode(lines).alias("at", "tokens"))
+            .select("event_id", (F.col("at") + 1).cast("long").alias("news_id"), "tokens"))
 
 
 def read_word_vectors(lines: DataFrame, dim: int = 100) -> DataFrame:

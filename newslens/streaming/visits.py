@@ -5,13 +5,16 @@ The stream parses them with the batch parser, keeps running totals per
 (day, url) in its state store (progress and state live in the checkpoint),
 and publishes each micro-batch's updated totals with ``foreachBatch``.
 Publishing is idempotent: micro-batch ``n`` always rewrites the same
-``batch_id=n`` partition, so a batch replayed after a failure changes
-nothing. No day is ever closed, so late lines still reach their own day.
+``day=.../batch_id=n`` partitions, so a batch replayed after a failure changes
+nothing. No day is ever closed, so late lines still reach their own day. A
+report needs the totals of the days that a batch changes, and reads no others.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newslens.operators import readership as R
@@ -34,19 +37,22 @@ def running_totals(lines: DataFrame) -> DataFrame:
     return R.daily_visits(parse_visit_log(lines))
 
 
-def latest_totals(spark: SparkSession, changes: str) -> DataFrame:
-    """The current total per (day, url): its row from the newest batch."""
-    rows = spark.read.schema(CHANGES).parquet(changes)
-    w = Window.partitionBy("day", "url").orderBy(F.desc("batch_id"))
-    return (rows.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1)
-            .select("day", "url", "visits"))
+def latest_totals(spark: SparkSession, changes: str, days: list[date] | None = None) -> DataFrame:
+    """The current total per (day, url): its value in the newest batch that changed it.
+
+    With ``days``, which must have totals, only the folders of these days are listed and read.
+    """
+    folders = [changes] if days is None else [f"{changes}/day={day}" for day in days]
+    rows = spark.read.schema(CHANGES).option("basePath", changes).parquet(*folders)
+    return rows.groupBy("day", "url").agg(F.max_by("visits", "batch_id").alias("visits"))
 
 
 def _publish(changes: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id))
+        # Few files for a small day, several for a large one.
+        (batch.hint("rebalance", "day").withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(changes))
+         .partitionBy("day", "batch_id").parquet(changes))
     return write
 
 
@@ -68,8 +74,8 @@ def _report_writer(spark: SparkSession, changes: str, report: str, news: DataFra
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         publish(batch, batch_id)
-        days = batch.select("day").distinct()
-        totals = latest_totals(spark, changes).join(days, "day", "left_semi")
+        days = [row.day for row in batch.select("day").distinct().collect()]
+        totals = latest_totals(spark, changes, days) if days else batch
         rows = R.news_by_stock(R.daily_top_news(R.news_visits(totals, news), k))
         (rows.select("day", "rank", "news_id", "url", "title", "sentiment", "visits", "stock")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

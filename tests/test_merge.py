@@ -1,5 +1,7 @@
 """The table of daily totals that grows by deltas, and streams without valid lines."""
 
+from pyspark.sql import functions as F
+
 from newslens.sources.tables import read_table
 from newslens.streaming import visits as V
 from newslens.streaming.merge import merge_daily_visits, read_daily_visits
@@ -36,3 +38,17 @@ def test_streams_begin_without_valid_lines(spark, tmp_path):
     lines(spark, ("2026-03-01", "bad")).write.parquet(landing)
     V.run_hot_news_stream(spark, landing, read_table(spark, data_dir("sf0.001"), "news_info"), *rest)
     assert V.latest_totals(spark, rest[1]).count() == 0 and V.read_report(spark, rest[2]).count() == 0
+
+
+def test_report_reads_only_days_that_change(spark, tmp_path):
+    landing, rest = str(tmp_path / "landing"), [str(tmp_path / n) for n in ("checkpoint", "changes", "report")]
+    news = spark.createDataFrame([(1, "u", "t", 0, "600000", 1), (2, "v", "t", 0, "600000", 1)],
+                                 "news_id long, url string, title string, type int, stocks string, sentiment int").withColumn("news_time", F.current_timestamp())
+    run = lambda *rows: (lines(spark, *rows).write.mode("append").parquet(landing),
+                         V.run_hot_news_stream(spark, landing, news, *rest, files_per_trigger=100))
+    report = lambda: sorted((str(r.day), r["rank"], r.url, r.visits) for r in V.read_report(spark, rest[2]).collect())
+    run(("2026-03-01", "2026-03-01 10:00:00,u\t5"), ("2026-03-02", "2026-03-02 10:00:00,u\t5"), ("2026-03-02", "2026-03-02 10:00:00,v\t4"))
+    # A batch that read the first day again would fail on this file.
+    (tmp_path / "changes" / "day=2026-03-01" / "batch_id=0" / "part-broken.parquet").write_text("no table")
+    run(("2026-03-03", "2026-03-02 23:00:00,v\t3"))
+    assert report() == [("2026-03-01", 1, "u", 5), ("2026-03-02", 1, "v", 7), ("2026-03-02", 2, "u", 5)]
