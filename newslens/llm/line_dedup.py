@@ -74,8 +74,10 @@ def repeated_lines(documents: DataFrame, min_words: int) -> DataFrame:
             .withColumn("last", (F.col("start") + F.col("n") - F.pow(F.lit(2), "level")).cast("int"))
             .join(tail, [*DOC, "last", "level"]).withColumn("place", F.struct(*DOC, "start")))
     runs = saved(runs.select("place", "n", "head", "tail"), "runs")
-    copies = (runs.join(runs.groupBy("n", "head", "tail").agg(F.min("place").alias("first")), ["n", "head", "tail"])
-              .where("place > first")
+    # Saved before the join, so that Spark can split a run that very many documents hold.
+    firsts = saved(runs.groupBy("n", "head", "tail").agg(F.min("place").alias("first"), F.count("*").alias("places"))
+                   .where("places > 1").drop("places"), "firsts")
+    copies = (runs.join(firsts, ["n", "head", "tail"]).where("place > first")
               .select("place.*", F.explode(F.expr("sequence(place.start, place.start + n - 1)")).alias("at")))
     return (copies.select(*DOC, "at").join(places.select(*DOC, "at", "pos"), [*DOC, "at"])
             .groupBy(*DOC).agg(F.sort_array(F.collect_set("pos")).alias("gone")))
