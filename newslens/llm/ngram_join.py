@@ -197,7 +197,8 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     docs = saved(_sketches(documents, count_levels(documents)), "sketches")
     some = docs.where("n_shingles > 0 and doc_id is not null")
-    classes = some.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
+    # Saved before it is joined, so that Spark can split a text with very many copies.
+    classes = saved(some.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("doc_id")), "classes")
     key = Window.partitionBy("key")
     least = lambda n: f"ceil({SHARE} * {n} / 100)"
     shared = saved(
