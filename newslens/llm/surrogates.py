@@ -169,8 +169,9 @@ def replace_entities(documents: DataFrame, key: str) -> DataFrame:
                      .withColumn("kind", entity_kind(F.col("value"))).distinct(), "mentions")
     table = surrogate_table(mentions.select("kind", "value").distinct(), key)
     # Rows with equal text have equal entities; should two texts share a hash, both find theirs here.
-    maps = (mentions.join(table, "value").groupBy("_row")
-            .agg(F.map_from_entries(F.collect_set(F.struct("value", "surrogate"))).alias("_map")))
+    # Saved before the join, so that Spark can split a text with very many copies.
+    maps = saved(mentions.join(table, "value").groupBy("_row")
+                 .agg(F.map_from_entries(F.collect_set(F.struct("value", "surrogate"))).alias("_map")), "maps")
     changed = F.transform("_found", lambda v: F.coalesce(F.try_element_at("_map", v), v))
     parts = F.zip_with(F.split("text", F.col("_pattern"), -1), F.concat(changed, F.array(F.lit(""))), lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
     return (rows.join(maps, "_row", "left").withColumn("_pattern", F.when(F.col("_map").isNotNull(), pattern))
