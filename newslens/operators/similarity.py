@@ -14,6 +14,7 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -83,17 +84,18 @@ def keyed_distance(counts: DataFrame, pairs: DataFrame) -> DataFrame:
 def next_pairs(ids: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
     """Pair each distinct ``key`` with the next larger one: ``(left_id, right_id)``.
 
-    The span of ids is cut into ranges of equal width, and ids are paired inside
-    each range; the last id of a range is paired with the first id of the next
-    non-empty range through a table with one row per range. An id's range follows
-    from the id alone, so the pairs don't depend on how Spark shuffles or reuses rows.
+    The ids are cut into ranges of about equal number, and paired inside each range;
+    the last id of a range is paired with the first id of the next non-empty range
+    through a table with one row per range. An id's range follows from the id alone,
+    so the pairs don't depend on how Spark shuffles or reuses rows.
     """
     spark = ids.sparkSession
-    n = 16 * (partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    n = 4 * (partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions"))))
     ids = ids.select(F.col(key).alias("id")).filter(F.col("id").isNotNull()).distinct()
-    low, high = ids.agg(F.min("id"), F.max("id")).first()
-    width = max(1, -(-((high or 0) - (low or 0) + 1) // n))
-    ranged = ids.withColumn("_part", F.floor((F.col("id") - F.lit(low or 0)) / width))
+    bounds = sorted(set(ids.approxQuantile("id", [i / n for i in range(1, n)], 0.25 / n)))
+    # Without ids there are no bounds, but at least one is needed.
+    ranges = Bucketizer(splits=[-math.inf, *(bounds or [0.0]), math.inf], inputCol="id", outputCol="_part")
+    ranged = ranges.transform(ids)
     w = Window.partitionBy("_part").orderBy("id")
     inner = (ranged.withColumn("right_id", F.lead("id").over(w))
              .filter(F.col("right_id").isNotNull())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newslens.operators import readership as R
-from newslens.session import work_dir
+from newslens.session import stored, work_dir
 from newslens.sources.catalog import read_news_catalog_files
 from newslens.sources.logs import classify_visit_lines, parse_visit_log, read_log_lines
 from newslens.sources.reports import write_tsv_report
@@ -121,7 +121,7 @@ def hot_news_report(spark: SparkSession, folder: str, out_path: str | None = Non
         columns=["news_id", "url", "title", "stocks", "sentiment", "type", "news_time"])
     joined = R.news_visits(daily_totals(spark, folder), R.stock_news(news))
     rows = R.news_by_stock(R.daily_top_news(joined, k)).select(*BY_STOCK_COLUMNS)
-    rows = rows.persist()
+    rows = stored(rows, "hot_news")
     out_path = out_path or work_dir(spark, "hot_news_report")
     write_tsv_report(rows, out_path,
                      ["day", "url", "title", "sentiment", "visits", "stock"],
