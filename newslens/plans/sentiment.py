@@ -27,15 +27,15 @@ def _mentions(spark: SparkSession, folder: str) -> DataFrame:
     return S.sentence_mentions(TP.docs(spark, folder), TP.aliases(spark, folder))
 
 
-def passages(spark: SparkSession, folder: str, compat: bool = False) -> DataFrame:
+def passages(spark: SparkSession, folder: str, compat: bool = False, docs: DataFrame | None = None) -> DataFrame:
     al = TP.aliases(spark, folder)
-    docs = TP.docs(spark, folder)
+    docs = TP.docs(spark, folder) if docs is None else docs
     return S.entity_passages(docs, S.sentence_mentions(docs, al), al, compat)
 
 
-def passage_labels(spark: SparkSession, folder: str, compat: bool = False) -> DataFrame:
-    """``(doc_id, entity_id, label, passage)`` for every passage."""
-    return S.text_sentiment(passages(spark, folder, compat), ["doc_id", "entity_id"],
+def passage_labels(spark: SparkSession, folder: str, compat: bool = False, docs: DataFrame | None = None) -> DataFrame:
+    """``(doc_id, entity_id, label, passage)`` for every passage, of all articles or of ``docs``."""
+    return S.text_sentiment(passages(spark, folder, compat, docs), ["doc_id", "entity_id"],
                             "passage", _segment(spark, folder), compat, keep=["passage"])
 
 
@@ -173,20 +173,29 @@ def stock_passage_table(spark: SparkSession, folder: str, out_path: str | None =
     return spark.read.parquet(out_path)
 
 
-def stock_reader_sentiment(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily visits to each stock's news, split by the tone of the passage about that stock."""
-    listed = (RP.stock_catalog(spark, folder).select("url", "news_id", F.explode("codes").alias("stock"))
-              .groupBy("url", "stock").agg(F.min("news_id").alias("doc_id")))
-    tones = passage_labels(spark, folder).select("doc_id", F.col("entity_id").alias("stock"), F.col("label").alias("tone"))
-    toned = listed.join(tones, ["doc_id", "stock"], "left").select("url", "stock", "tone")
+def listed_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """For each url and stock it lists, the article that speaks for it: that with the smallest id."""
+    return (RP.stock_catalog(spark, folder).select("url", "news_id", F.explode("codes").alias("stock"))
+            .groupBy("url", "stock").agg(F.min("news_id").alias("doc_id")))
+
+
+def visits_by_tone(visited: DataFrame, labels: DataFrame) -> DataFrame:
+    """Split the visits of each day and stock by the tone of the passages that were read."""
+    tones = labels.select("doc_id", F.col("entity_id").alias("stock"), F.col("label").alias("tone"))
     split = {"pos_visits": F.col("tone") == "pos", "neg_visits": F.col("tone") == "neg", "other_visits": F.col("tone").isNull()}
-    return (RP.daily_totals(spark, folder).join(toned, "url").groupBy("day", "stock")
+    return (visited.join(tones, ["doc_id", "stock"], "left").groupBy("day", "stock")
             .agg(*[F.sum(F.when(c, F.col("visits")).otherwise(0)).alias(n) for n, c in split.items()])
             .withColumn("label", F.when(F.col("pos_visits") > F.col("neg_visits"), "pos")
                         .when(F.col("neg_visits") > F.col("pos_visits"), "neg")
                         .when(F.col("pos_visits") != 0, "neutral")))
 
 
+def stock_reader_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily visits to each stock's news, split by the tone of the passage about that stock."""
+    visited = RP.daily_totals(spark, folder).join(listed_articles(spark, folder), "url")
+    return visits_by_tone(visited, passage_labels(spark, folder))
+
+
 def stock_sentiment_by_day(spark: SparkSession, folder: str) -> DataFrame:
     days = read_table(spark, folder, "news_info").select(
         F.col("news_id").alias("doc_id"), utc_day("news_time").alias("day"))

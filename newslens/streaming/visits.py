@@ -47,7 +47,8 @@ def latest_totals(spark: SparkSession, changes: str, days: list[date] | None = N
     return rows.groupBy("day", "url").agg(F.max_by("visits", "batch_id").alias("visits"))
 
 
-def _publish(changes: str):
+def publish_changes(changes: str):
+    """A batch writer for totals with a ``day``; a batch that is repeated replaces its own rows."""
     def write(batch: DataFrame, batch_id: int) -> None:
         # Few files for a small day, several for a large one.
         (batch.hint("rebalance", "day").withColumn("batch_id", F.lit(batch_id))
@@ -63,13 +64,13 @@ def run_daily_visits_stream(spark: SparkSession, landing: str, checkpoint: str,
     query = (running_totals(log_stream(spark, landing, files_per_trigger))
              .writeStream.outputMode("update")
              .option("checkpointLocation", checkpoint)
-             .foreachBatch(_publish(changes))
+             .foreachBatch(publish_changes(changes))
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
 def _report_writer(spark: SparkSession, changes: str, report: str, news: DataFrame, k: int):
-    publish = _publish(changes)
+    publish = publish_changes(changes)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
