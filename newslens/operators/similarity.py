@@ -11,16 +11,20 @@ block number, and no task ever holds more than one block of each.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from newslens.operators.embeddings import is_nonzero
+from newslens.operators.embeddings import MAX_BROADCAST_VECTORS, is_nonzero
 
 DEFAULT_BLOCK = 512
+PAIRS = 128  # scored at once
 
 
 def dot(a: Column, b: Column) -> Column:
@@ -247,15 +251,62 @@ def similarity_profiles(texts: DataFrame, keys: list[str], tokens: str, vectors:
             .select(*keys, F.inline(F.arrays_zip(F.col("words").alias("key"), F.col("best").alias("value")))))
 
 
+def profile_scorer(unit: np.ndarray, spark: SparkSession) -> Callable[[str, str], Column]:
+    """A function of two lists of word numbers: the cosine of their similarity profiles.
+
+    ``unit`` holds the unit vector of each word of the vocabulary.
+    """
+    shared = spark.sparkContext.broadcast(unit)
+
+    @F.arrow_udf("double")
+    def score(left: pa.Array, right: pa.Array) -> pa.Array:
+        unit, found = shared.value, np.full(len(left), np.nan)
+        known = pc.and_(pc.greater(pc.list_value_length(left), 0), pc.greater(pc.list_value_length(right), 0))
+        rows = np.flatnonzero(known.fill_null(False).to_numpy(zero_copy_only=False))
+        for at in range(0, len(rows), PAIRS):
+            some = rows[at:at + PAIRS]
+            lists = pa.concat_arrays([left.take(pa.array(some)), right.take(pa.array(some))])
+            starts = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())])[:-1]
+            own, place = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+            sums = np.zeros((3, len(some)))
+            for block in range(0, len(unit), DEFAULT_BLOCK):
+                best = np.maximum.reduceat((unit[own] @ unit[block:block + DEFAULT_BLOCK].T)[place], starts, axis=0)
+                a, b = best[:len(some)], best[len(some):]
+                sums += [np.einsum("ij,ij->i", x, y) for x, y in ((a, b), (a, a), (b, b))]
+            with np.errstate(invalid="ignore"):
+                found[some] = sums[0] / (np.sqrt(sums[1]) * np.sqrt(sums[2]))
+        return pa.array(found, from_pandas=True)
+
+    return score
+
+
 def profile_pair_similarity(texts: DataFrame, keys: list[str], tokens: str, vectors: DataFrame,
                             pairs: DataFrame, left: list[str], right: list[str],
-                            block_size: int = DEFAULT_BLOCK) -> DataFrame:
+                            block_size: int = DEFAULT_BLOCK, max_words: int = MAX_BROADCAST_VECTORS) -> DataFrame:
     """Cosine of the similarity profiles of the two texts of each pair.
 
-    Profiles are computed once per text, in blocks of the vocabulary. A pair's dot
-    product and both squared norms are sums over these blocks. ``left`` and ``right``
-    name the pair columns holding each side's key columns.
+    ``left`` and ``right`` name the pair columns holding each side's key columns. Pairs
+    carry the numbers of their texts' known words, and profiles live only while a pair is
+    scored. With more than ``max_words`` vectors, which would not fit every process,
+    profiles are computed once per text in blocks of the vocabulary, and joined.
     """
+    if vectors.count() > max_words:
+        return _joined_profile_similarity(texts, keys, tokens, vectors, pairs, left, right, block_size)
+    table = vectors.filter(is_nonzero("vector")).select("word", "vector").toArrow()
+    unit, _ = _unit_rows(_matrix(table["vector"].to_pylist()))
+    words = texts.sparkSession.createDataFrame(
+        pa.table({"word": table["word"], "number": pa.array(np.arange(len(table)), pa.int32())}), "word string, number int")
+    known = (texts.select(*keys, F.explode(F.array_distinct(tokens)).alias("word")).join(F.broadcast(words), "word")
+             .groupBy(*keys).agg(F.collect_set("number").alias("_words")))
+    a, b = (known.select(*[F.col(k).alias(c) for k, c in zip(keys, side)], F.col("_words").alias(name))
+            for side, name in ((left, "_a"), (right, "_b")))
+    return (pairs.join(a, left, "left").join(b, right, "left")
+            .select(*pairs.columns, profile_scorer(unit, texts.sparkSession)("_a", "_b").alias("similarity")))
+
+
+def _joined_profile_similarity(texts: DataFrame, keys: list[str], tokens: str, vectors: DataFrame,
+                               pairs: DataFrame, left: list[str], right: list[str], block_size: int) -> DataFrame:
+    """A pair's dot product and both squared norms are sums over the blocks of the vocabulary."""
     prof = profile_blocks(texts, keys, tokens, vectors, block_size)
     a = prof.select(*[F.col(k).alias(c) for k, c in zip(keys, left)], "block",
                     F.col("best").alias("va"), F.col("square").alias("sa"))

@@ -130,3 +130,23 @@ def test_approximate_visit_queries(spark):
         assert all(truth[u] >= v10 - 0.001 * total for u in mine.url)
         assert all(abs(e - truth[u]) <= 0.001 * total for u, e in zip(mine.url, mine.visits_est))
         assert set(g[g.visits > v10 + 0.001 * total].url) <= set(mine.url)
+
+
+def test_vectors_held_by_processes_and_joined_give_the_same(spark):
+    words = spark.createDataFrame([("a", [1.0, 0.0]), ("b", [1.0, 1.0]), ("b", [0.0, 2.0]), ("z", [0.0, 0.0])], "word string, vector array<double>")
+    texts = spark.createDataFrame([(1, ["a", "b", "x"]), (2, ["a", None, "z"]), (3, []), (4, None), (1, ["b", "a"]), (5, ["x"])],
+                                  "id long, toks array<string>")
+    means = [{r.id: (r.n_tokens, r.n_known, r.vector) for r in E.mean_text_vectors(texts, ["id"], "toks", words, 2, most).collect()} for most in (9, 0)]
+    assert means[0] == means[1] and len(means[0]) == 5
+    pairs = spark.createDataFrame([(1, 2), (2, 1), (1, 3), (4, 1), (5, 2)], "l long, r long")
+    scores = [{(r.l, r.r): r.similarity for r in M.profile_pair_similarity(texts, ["id"], "toks", words, pairs, ["l"], ["r"], max_words=most).collect()}
+              for most in (9, 0)]
+    assert scores[0].keys() == scores[1].keys() and len(scores[0]) == 5
+    assert all((v is None) == (scores[1][k] is None) and (v is None or abs(v - scores[1][k]) < 1e-12) for k, v in scores[0].items())
+
+
+def test_pairs_are_scored_without_moving_vectors(spark):
+    plan = M.profile_pair_similarity(
+        spark.createDataFrame([(1, ["a"]), (2, ["a"])], "id long, toks array<string>"), ["id"], "toks", _vectors(spark),
+        spark.createDataFrame([(1, 2)], "l long, r long"), ["l"], ["r"])._jdf.queryExecution().optimizedPlan().toString()
+    assert "CoGroup" not in plan
