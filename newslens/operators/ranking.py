@@ -8,8 +8,11 @@ strongest edges are cut per block pair first and then per group.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -75,39 +78,71 @@ def similarity_edges(nodes: DataFrame, group: str = "group_id", block: int = DEF
         F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"), "similarity"))))
 
 
+def _strongest_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each meeting of one or two sub-blocks of a group, its ``most`` strongest pairs."""
+    for batch in batches:
+        made = [(np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0))]
+        for row, (meeting, most) in enumerate(zip(batch.column("members"), batch.column("most").to_pylist())):
+            idx, part = (meeting.values.field(name).to_numpy() for name in ("sent_idx", "part"))
+            x = meeting.values.field("vector").flatten().to_numpy().reshape(len(idx), -1)
+            x = x / np.linalg.norm(x, axis=1, keepdims=True)
+            left, right = np.flatnonzero(part == part.min()), np.flatnonzero(part == part.max())
+            if batch.column("pair")[row].as_py() and part.min() == part.max():
+                continue  # the other sub-block has no sentence with a vector
+            cosine = x[left] @ x[right].T
+            # Inside a sub-block each pair is seen from both sides, and taken from one.
+            i, j = np.nonzero(idx[left][:, None] < idx[right] if part.min() == part.max() else np.ones(cosine.shape, bool))
+            src, dst = np.minimum(idx[left[i]], idx[right[j]]), np.maximum(idx[left[i]], idx[right[j]])
+            best = np.lexsort((dst, src, -np.round(cosine[i, j], batch.column("digits")[row].as_py())))[:most]
+            made.append((np.full(len(best), row), src[best], dst[best], cosine[i, j][best]))
+        row, src, dst, cosine = map(np.concatenate, zip(*made))
+        yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), pa.array(src), pa.array(dst), pa.array(cosine),
+                                          batch.column("most").take(pa.array(row))], [batch.schema.names[0], "src", "dst", "similarity", "_k"])
+
+
 def sentence_graph(nodes: DataFrame, group: str = "group_id", edge_factor: float = 0.5,
                    digits: int = 6, block: int = DEFAULT_BLOCK) -> DataFrame:
     """Keep the ``floor(edge_factor * n)`` strongest pairs of each group of
-    ``n`` sentences (cosine rounded to ``digits``, ties by src then dst)."""
-    sizes = nodes.groupBy(group).agg(
-        F.floor(F.lit(edge_factor) * F.count("*")).cast("int").alias("_k"))
-    edges = similarity_edges(nodes, group, block, both_directions=False).join(sizes, group)
-    order = [F.desc(F.round("similarity", digits)), "src", "dst"]
-    per_block = Window.partitionBy(group, "_a", "_b").orderBy(*order)
-    per_group = Window.partitionBy(group).orderBy(*order)
-    cut = (edges.withColumn("_r", F.row_number().over(per_block)).filter(F.col("_r") <= F.col("_k"))
-           .withColumn("_r", F.row_number().over(per_group)).filter(F.col("_r") <= F.col("_k")))
-    return cut.select(group, "src", "dst", "similarity")
-
-
-def _rank_local(group: str, iterations: int, damping: float):
-    def run(nodes: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
-        if nodes.empty:
-            return pd.DataFrame({group: [], "sent_idx": [], "score": []})
-        ids = np.sort(nodes["sent_idx"].to_numpy())
-        pos = {v: i for i, v in enumerate(ids)}
-        n = len(ids)
-        src = np.array([pos[v] for v in edges["src"]], dtype=np.int64)
-        dst = np.array([pos[v] for v in edges["dst"]], dtype=np.int64)
-        a = np.concatenate([src, dst])
-        b = np.concatenate([dst, src])
-        deg = np.bincount(a, minlength=n).astype(np.float64)
-        s = np.ones(n)
-        for _ in range(iterations):
-            share = np.where(deg > 0, s / np.where(deg > 0, deg, 1.0), 0.0)
-            s = (1.0 - damping) + damping * np.bincount(b, weights=share[a], minlength=n)
-        return pd.DataFrame({group: nodes[group].iloc[0], "sent_idx": ids.astype(np.int32),
-                             "score": s})
+    ``n`` sentences (cosine rounded to ``digits``, ties by src then dst).
+
+    Sub-blocks of a group meet in one row each, which only their strongest pairs leave;
+    so neither vectors nor cosines of all pairs are shuffled.
+    """
+    sizes = nodes.groupBy(group).agg(F.count("*").alias("_n"))
+    blocks = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block))).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("_other")
+    members = (nodes.select(group, F.col("sent_idx").cast("int"), F.col("vector").cast("array<double>")).filter(norm(F.col("vector")) > 0)
+               .join(sizes.select(F.col(group).alias("_g"), "_n", blocks.alias("_nb")), F.col(group).eqNullSafe(F.col("_g")))
+               .withColumn("part", F.pmod("sent_idx", "_nb")).select("*", other))
+    meetings = (members.groupBy(group, F.least("part", "_other").alias("_a"), F.greatest("part", "_other").alias("_b"))
+                .agg(F.floor(F.lit(edge_factor) * F.first("_n")).cast("int").alias("most"),
+                     F.collect_list(F.struct("sent_idx", "part", "vector")).alias("members"))
+                .select(group, "most", "members", (F.col("_a") < F.col("_b")).alias("pair"), F.lit(digits).alias("digits")))
+    edges = meetings.mapInArrow(_strongest_pairs, f"{group} {dict(nodes.dtypes)[group]}, src int, dst int, similarity double, _k int")
+    per_group = Window.partitionBy(group).orderBy(F.desc(F.round("similarity", digits)), "src", "dst")
+    return (edges.withColumn("_r", F.row_number().over(per_group)).filter(F.col("_r") <= F.col("_k"))
+            .select(group, "src", "dst", "similarity"))
+
+
+def _rank_local(iterations: int, damping: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Scores of all sentences of many groups, which take every round together."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column(1)
+            row = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
+            src, dst = (lists.flatten().field(name) for name in ("src", "dst"))
+            node = dst.is_null().to_numpy(zero_copy_only=False)
+            # A sentence's place follows from its group and number.
+            place = lambda at, idx: (at.astype(np.int64) << 32) + idx.to_numpy(zero_copy_only=False).astype(np.int64)
+            ids = np.sort(place(row[node], src.filter(pa.array(node))))
+            ends = [np.searchsorted(ids, place(row[~node], c.filter(pa.array(~node))), "right") - 1 for c in (src, dst)]
+            a, b = np.concatenate(ends), np.concatenate(ends[::-1])
+            deg = np.maximum(np.bincount(a, minlength=len(ids)), 1)
+            s = np.ones(len(ids))
+            for _ in range(iterations):
+                s = (1.0 - damping) + damping * np.bincount(b, weights=(s / deg)[a], minlength=len(ids))
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(ids >> 32)), pa.array((ids & 0xFFFFFFFF).astype(np.int32)), pa.array(s)],
+                                             [batch.schema.names[0], "sent_idx", "score"])
     return run
 
 
@@ -117,28 +152,31 @@ def text_rank(nodes: DataFrame, edges: DataFrame, group: str = "group_id",
     """Synchronous, unweighted TextRank from 1.0 for a fixed number of rounds:
     ``s(v) = (1 - d) + d * sum(s(u) / deg(u))`` over undirected neighbours.
 
-    Groups up to ``max_local_nodes`` sentences run the rounds inside one
-    task (cogrouped nodes and edges); larger groups run them as distributed
+    Groups up to ``max_local_nodes`` sentences are one row each, and run the rounds
+    inside one task, many groups at once; larger groups run them as distributed
     join rounds.
     """
     keyed_nodes = nodes.select(group, "sent_idx")
     keyed_edges = edges.select(F.col(group).alias("_eg"), "src", "dst")
     types = dict(nodes.dtypes)
     schema = f"{group} {types[group]}, sent_idx int, score double"
-    rank_local = _rank_local(group, iterations, damping)
+
+    def rank_local(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+        both = (nodes.select(group, F.col("sent_idx").cast("int").alias("src"), F.lit(None).cast("int").alias("dst"))
+                .unionByName(edges.select(F.col("_eg").alias(group), F.col("src").cast("int"), F.col("dst").cast("int"))))
+        return (both.groupBy(group).agg(F.collect_list(F.struct("src", "dst")).alias("rows"))
+                .mapInArrow(_rank_local(iterations, damping), schema))
+
     sizes = keyed_nodes.groupBy(group).agg(F.count("*").alias("_n"))
     large = sizes.filter(F.col("_n") > max_local_nodes).select(F.col(group).alias("_g"))
     if large.limit(1).count() == 0:
-        return (keyed_nodes.groupBy(group).cogroup(keyed_edges.groupBy("_eg"))
-                .applyInPandas(rank_local, schema))
+        return rank_local(keyed_nodes, keyed_edges)
     large = large.persist()
 
     def part(df: DataFrame, key: str, how: str) -> DataFrame:
         return df.join(large, df[key] == large["_g"], how).select(*df.columns)
 
-    local = (part(keyed_nodes, group, "left_anti").groupBy(group)
-             .cogroup(part(keyed_edges, "_eg", "left_anti").groupBy("_eg"))
-             .applyInPandas(rank_local, schema))
+    local = rank_local(part(keyed_nodes, group, "left_anti"), part(keyed_edges, "_eg", "left_anti"))
     big_edges = part(keyed_edges, "_eg", "left_semi").withColumnRenamed("_eg", group)
     distributed = text_rank_rounds(part(keyed_nodes, group, "left_semi"), big_edges,
                                    group, iterations, damping)

@@ -150,3 +150,20 @@ def test_pairs_are_scored_without_moving_vectors(spark):
         spark.createDataFrame([(1, ["a"]), (2, ["a"])], "id long, toks array<string>"), ["id"], "toks", _vectors(spark),
         spark.createDataFrame([(1, 2)], "l long, r long"), ["l"], ["r"])._jdf.queryExecution().optimizedPlan().toString()
     assert "CoGroup" not in plan
+
+
+def test_strongest_pairs_leave_their_sub_blocks(spark):
+    rng = np.random.default_rng(4)
+    vectors = {(g, i): rng.integers(-3, 4, 3).astype(float) for g, n in ((1, 23), (2, 1), (None, 6)) for i in range(n)}
+    vectors[1, 5] = np.zeros(3)
+    nodes = spark.createDataFrame([(g, i, v.tolist()) for (g, i), v in vectors.items()], "group_id long, sent_idx int, vector array<double>")
+    cosine = {(g, i, j): round(float(v @ w / np.linalg.norm(v) / np.linalg.norm(w)), 6)
+              for (g, i), v in vectors.items() for (h, j), w in vectors.items() if g == h and i < j and v.any() and w.any()}
+    want = {x for g, k in ((1, 11), (None, 3)) for x in sorted((x for x in cosine if x[0] == g), key=lambda x: (-cosine[x], x[1:]))[:k]}
+    for block in (4, 512):
+        graph = K.sentence_graph(nodes, block=block)
+        assert {(r.group_id, r.src, r.dst) for r in graph.collect()} == want
+        # Cosines of all pairs would be rows of a join of a group's sentences with themselves.
+        assert "dst" not in "".join(x for x in graph._jdf.queryExecution().optimizedPlan().toString().split("\n") if "Join" in x)
+    ranked = K.text_rank(nodes, graph)
+    assert ranked.count() == len(vectors) and "CoGroup" not in ranked._jdf.queryExecution().optimizedPlan().toString()
