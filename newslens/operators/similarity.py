@@ -25,6 +25,7 @@ from newslens.operators.embeddings import MAX_BROADCAST_VECTORS, is_nonzero
 
 DEFAULT_BLOCK = 512
 PAIRS = 128  # scored at once
+LISTS = 512  # pairs of keyed vectors that are compared at once
 
 
 def dot(a: Column, b: Column) -> Column:
@@ -49,40 +50,49 @@ def dense_distance(a: Column, b: Column) -> Column:
     return F.when(F.size(a) == F.size(b), F.sqrt(sq))
 
 
+def _keyed_stats(left: pa.Array, right: pa.Array) -> pa.Array:
+    """Compares lists of ``(key, value)`` with distinct keys, a few hundred pairs at a time."""
+    done = []
+    for at in range(0, max(1, len(left)), LISTS):
+        sides = [side.slice(at, LISTS) for side in (left, right)]
+        n, items = len(sides[0]), [side.flatten() for side in sides]
+        codes = np.split(pa.concat_arrays([x.field("key") for x in items]).dictionary_encode().indices.to_numpy().astype(np.int64), [len(items[0])])
+        rows = [np.repeat(np.arange(n), pc.list_value_length(side).to_numpy()) for side in sides]
+        x, y = (side.field("value").to_numpy() for side in items)
+        both, i, j = np.intersect1d(*((row << 32) + code for row, code in zip(rows, codes)), assume_unique=True, return_indices=True)
+        sums = [np.bincount(row, values, n) for row, values in
+                ((both >> 32, x[i] * y[j]), (both >> 32, (x[i] - y[j]) ** 2), (rows[0], x * x), (rows[1], y * y))]
+        done.append(pa.StructArray.from_arrays([pa.array(v) for v in (*sums[:2], np.bincount(both >> 32, minlength=n), *np.sqrt(sums[2:]))],
+                                               ["dot", "sq", "shared", "left_norm", "right_norm"]))
+    return pa.concat_arrays(done)
+
+
 def keyed_pair_stats(counts: DataFrame, pairs: DataFrame) -> DataFrame:
     """For ``counts(id, key, value)`` and ``pairs(left_id, right_id)``: the dot
     product and squared distance over shared keys, the number of shared keys,
-    and each side's norm over all of its own keys."""
-    norms = counts.groupBy("id").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm"),
-                                     F.count("*").alias("n_keys"))
-    left = counts.select(F.col("id").alias("left_id"), "key", F.col("value").alias("lv"))
-    right = counts.select(F.col("id").alias("right_id"), "key", F.col("value").alias("rv"))
-    shared = (pairs.join(left, "left_id").join(right, ["right_id", "key"])
-              .groupBy("left_id", "right_id")
-              .agg(F.sum(F.col("lv") * F.col("rv")).alias("dot"),
-                   F.sum((F.col("lv") - F.col("rv")) ** 2).alias("sq"),
-                   F.count("*").alias("shared")))
-    ln = norms.select(F.col("id").alias("left_id"), F.col("norm").alias("left_norm"),
-                      F.col("n_keys").alias("left_keys"))
-    rn = norms.select(F.col("id").alias("right_id"), F.col("norm").alias("right_norm"),
-                      F.col("n_keys").alias("right_keys"))
-    return (pairs.join(shared, ["left_id", "right_id"], "left")
-            .join(ln, "left_id", "left").join(rn, "right_id", "left"))
+    and each side's norm over all of its own keys.
+
+    All keys of an id travel in one row, and a pair is compared in its own row.
+    """
+    keyed = counts.groupBy("id").agg(F.collect_list(F.struct("key", F.col("value").cast("double").alias("value"))).alias("items"))
+    a, b = (keyed.select(F.col("id").alias(f"{side}_id"), F.col("items").alias(side)) for side in ("left", "right"))
+    none = F.array().cast("array<struct<key:string,value:double>>")
+    stats = F.arrow_udf(_keyed_stats, "struct<dot:double,sq:double,shared:long,left_norm:double,right_norm:double>")
+    return (pairs.join(a, "left_id", "left").join(b, "right_id", "left")
+            .select("left_id", "right_id", stats(F.coalesce("left", none), F.coalesce("right", none)).alias("stats"))
+            .select("left_id", "right_id", "stats.*"))
 
 
 def keyed_cosine(counts: DataFrame, pairs: DataFrame) -> DataFrame:
     """Cosine over shared keys with full norms; 0 without shared keys, null
     when a side has no keys."""
-    s = keyed_pair_stats(counts, pairs)
-    cos = F.when((F.col("left_norm") > 0) & (F.col("right_norm") > 0),
-                 F.coalesce(F.col("dot"), F.lit(0.0)) / (F.col("left_norm") * F.col("right_norm")))
-    return s.select("left_id", "right_id", cos.alias("cosine"))
+    cos = F.when((F.col("left_norm") > 0) & (F.col("right_norm") > 0), F.col("dot") / (F.col("left_norm") * F.col("right_norm")))
+    return keyed_pair_stats(counts, pairs).select("left_id", "right_id", cos.alias("cosine"))
 
 
 def keyed_distance(counts: DataFrame, pairs: DataFrame) -> DataFrame:
     """Euclidean distance over shared keys only; null without shared keys."""
-    s = keyed_pair_stats(counts, pairs)
-    return s.select("left_id", "right_id", F.sqrt("sq").alias("distance"))
+    return keyed_pair_stats(counts, pairs).select("left_id", "right_id", F.when(F.col("shared") > 0, F.sqrt("sq")).alias("distance"))
 
 
 def next_pairs(ids: DataFrame, key: str, partitions: int | None = None) -> DataFrame:

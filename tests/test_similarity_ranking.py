@@ -167,3 +167,14 @@ def test_strongest_pairs_leave_their_sub_blocks(spark):
         assert "dst" not in "".join(x for x in graph._jdf.queryExecution().optimizedPlan().toString().split("\n") if "Join" in x)
     ranked = K.text_rank(nodes, graph)
     assert ranked.count() == len(vectors) and "CoGroup" not in ranked._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_keyed_vectors_are_compared_a_row_per_pair(spark):
+    counts = spark.createDataFrame([(1, "a", 2.0), (1, "b", 1.0), (2, "a", 1.0), (2, "c", 1.0), (4, "d", 1.0)], "id long, key string, value double")
+    pairs = spark.createDataFrame([(1, 2), (2, 3), (3, 4), (2, 4)], "left_id long, right_id long")
+    cosine, distance = M.keyed_cosine(counts, pairs), M.keyed_distance(counts, pairs)
+    got = {r.left_id * 10 + r.right_id: r.cosine for r in cosine.collect()}
+    assert got == {12: pytest.approx(2 / 10 ** 0.5), 23: None, 34: None, 24: 0.0}
+    assert {r.left_id * 10 + r.right_id: r.distance for r in distance.collect()} == {12: 1.0, 23: None, 34: None, 24: None}
+    joins = [x for x in cosine._jdf.queryExecution().optimizedPlan().toString().split("\n") if "Join" in x]
+    assert joins and not any("key#" in x for x in joins)
