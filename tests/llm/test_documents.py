@@ -236,3 +236,13 @@ def test_failed_batches_leave_no_trace(spark, tmp_path):
     stranded.write.parquet(f"{totals.deltas}/attempt=failed")  # written, but never committed
     assert totals.commit("one", inserted(counts.where("tokens > 9"))) and totals.totals().count() == 0
     assert totals.commit("two", inserted(counts)) and [r.tokens for r in totals.totals().collect()] == [5]
+
+
+def test_texts_without_entities_are_not_shuffled(spark, tmp_path):
+    # Made-up texts and addresses.
+    texts = ["plain words", None, "", "write to ann@example.org", "only a number 7"]
+    table(spark, [(i, t, None, None) for i, t in enumerate(texts)]).write.parquet(str(tmp_path / "texts"))
+    done = replace_entities(spark.read.parquet(str(tmp_path / "texts")), "k")
+    assert {r.doc_id: r.replaced for r in done.collect()} == {0: 0, 1: 0, 2: 0, 3: 1, 4: 0}
+    plain, joined = done._jdf.queryExecution().optimizedPlan().children().apply(1), done._jdf.queryExecution().optimizedPlan().children().apply(0)
+    assert "Join" in joined.toString() and "Join" not in plain.toString()
