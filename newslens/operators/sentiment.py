@@ -39,28 +39,32 @@ def _has(bits: Column, flag: int) -> Column:
     return bits.bitwiseAND(F.lit(flag)) != 0
 
 
+def _negated(bits: Column, i: Column, compat: bool) -> Column:
+    """A negator sits 1 or 2 tokens before or after token ``i``."""
+    first = 1 if compat else 0
+
+    def negator_at(j: Column) -> Column:
+        return F.coalesce((j >= first) & (j < F.size(bits)) & _has(F.get(bits, j), NEGATOR), F.lit(False))
+
+    return negator_at(i - 2) | negator_at(i - 1) | negator_at(i + 1) | negator_at(i + 2)
+
+
 def negated_array(bits: Column, compat: bool = False) -> Column:
     """Per token: a negator sits 1 or 2 tokens before or after it.
 
     ``compat`` ignores a negator in the first position of the clause.
     """
-    n = F.size(bits)
-    first = 1 if compat else 0
-
-    def negator_at(j: Column) -> Column:
-        return F.coalesce((j >= first) & (j < n) & _has(F.get(bits, j), NEGATOR), F.lit(False))
-
-    return F.transform(bits, lambda b, i: negator_at(i - 2) | negator_at(i - 1)
-                       | negator_at(i + 1) | negator_at(i + 2))
+    return F.transform(bits, lambda b, i: _negated(bits, i, compat))
 
 
 def clause_score(bits: Column, compat: bool = False) -> Column:
-    """Sign of the clause's summed word polarity, each word flipped when negated."""
-    neg = negated_array(bits, compat)
-    contrib = F.transform(F.arrays_zip(bits.alias("b"), neg.alias("n")), lambda x: (
-        (F.when(_has(x["b"], POS), 1).otherwise(0) - F.when(_has(x["b"], NEG), 1).otherwise(0))
-        * F.when(x["n"], -1).otherwise(1)))
-    return F.signum(F.aggregate(contrib, F.lit(0), lambda a, v: a + v)).cast("int")
+    """Sign of the clause's summed word polarity, each word flipped when negated.
+
+    Negators are looked for only around words that are positive or negative, but not both.
+    """
+    polarity = F.transform(bits, lambda b, i: F.when(
+        _has(b, POS) != _has(b, NEG), F.when(_has(b, POS) != _negated(bits, i, compat), 1).otherwise(-1)).otherwise(0))
+    return F.signum(F.aggregate(polarity, F.lit(0), lambda a, v: a + v)).cast("int")
 
 
 def polarity_array(flags: Column, compat: bool = False) -> Column:
@@ -78,6 +82,15 @@ def segment_texts(texts: DataFrame, text: str, segment) -> DataFrame:
             .withColumn("seg", segment(F.col("clauses"))))
 
 
+def count_clauses(texts: DataFrame, text: str, segment, compat: bool = False) -> DataFrame:
+    """Add the numbers ``p`` of positive and ``n`` of negative clauses.
+
+    Clauses are scored in a column of their own, so that Spark does it once for both.
+    """
+    scored = segment_texts(texts, text, segment).withColumn("_pol", polarity_array(F.col("seg.flags"), compat))
+    return scored.withColumns({name: F.size(F.filter("_pol", lambda x: x == sign)) for name, sign in (("p", 1), ("n", -1))})
+
+
 def segment_words(texts: DataFrame, keys: list[str], text: str, segment) -> DataFrame:
     """One row per (keys, clause_idx, tok_idx, token)."""
     seg = segment_texts(texts, text, segment)
@@ -116,27 +129,20 @@ def clause_polarity(texts: DataFrame, keys: list[str], text: str, segment,
 def text_sentiment(texts: DataFrame, keys: list[str], text: str, segment,
                    compat: bool = False, keep: list[str] | None = None) -> DataFrame:
     """Per text: ``p`` positive and ``n`` negative clauses, and the label."""
-    seg = segment_texts(texts, text, segment)
-    pol = polarity_array(F.col("seg.flags"), compat)
-    p = F.size(F.filter(pol, lambda x: x == 1))
-    n = F.size(F.filter(pol, lambda x: x == -1))
-    out = seg.select(*keys, *(keep or []), p.alias("p"), n.alias("n"))
+    out = count_clauses(texts, text, segment, compat).select(*keys, *(keep or []), "p", "n")
     return out.withColumn("label", label_from_counts(F.col("p"), F.col("n")))
 
 
 def titled_sentiment(docs: DataFrame, segment, title_weight: float = 0.25,
                      min_chars: int = 200, compat: bool = False) -> DataFrame:
     """Sign of ``w*title + (1-w)*(p-n)/(p+n)``; null for bodies under ``min_chars``."""
-    seg = segment_texts(docs, "text", segment)
-    pol = polarity_array(F.col("seg.flags"), compat)
-    p = F.size(F.filter(pol, lambda x: x == 1))
-    n = F.size(F.filter(pol, lambda x: x == -1))
+    p, n = F.col("p"), F.col("n")
     title_seg = segment(F.array(F.col("title")))
     t = F.get(polarity_array(title_seg["flags"], compat), 0)
     b = F.coalesce(F.try_divide((p - n).cast("double"), (p + n).cast("double")), F.lit(0.0))
     score = F.when(F.length("text") >= min_chars,
                    F.lit(title_weight) * t + F.lit(1.0 - title_weight) * b)
-    out = seg.select("doc_id", score.alias("score"))
+    out = count_clauses(docs, "text", segment, compat).select("doc_id", score.alias("score"))
     return out.withColumn("label", F.when(F.col("score") > 0, F.lit("pos"))
                           .when(F.col("score") < 0, F.lit("neg")))
 

@@ -161,3 +161,8 @@ def test_text_sentiment_matches_brute_force(spark, sf):
     want = _brute_text_sentiment(duck(folder))
     got = {r.doc_id: (r.p, r.n, r.label) for r in P.text_sentiment(spark, folder).collect()}
     assert got == want
+
+
+def test_clauses_are_scored_once_for_both_counts(spark):
+    plan = S.text_sentiment(_texts(spark, ["G,G,B"]), ["doc_id"], "text", _space_seg(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"(?i)\bsign(?:um)?\(", plan)) == 1
