@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from newslens.llm.fill_in_middle import CharacterIndex, fill_in_middle, restored_text
+from newslens.llm.queries import documents_without_repeated_bytes
 from newslens.llm.repeats import maximal_repeats, remove_repeats
 
 # Most columns beside doc_id and text clash with names that operators use inside.
@@ -89,3 +90,11 @@ def test_repeats_reach_as_far_as_any_partner_agrees():
     texts, before = [b"abcdKKwxyz", b"--..KKwxy-", b"xbcdKK,,..", b"abcdKK----"], [4] * 4
     left, right = maximal_repeats([7, 7, 7, 8], texts, before, 5)
     assert left.tolist() == [3, 0, 3, 0] and right.tolist() == [5, 5, 2, 0]
+
+
+def test_query_returns_the_text_that_is_left(spark, tmp_path):
+    shared = "".join(random.Random(4).choices("abcdefgh ", k=450))
+    table(spark, [(1, "é one " + shared), (2, shared + " two"), (3, None)]).write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: r for r in documents_without_repeated_bytes(spark, str(tmp_path)).collect()}
+    assert {i: r.text for i, r in got.items()} == {1: "é one ", 2: " two", 3: ""}
+    assert all(r.kept_sha256 == hashlib.sha256(r.text.encode()).hexdigest() for r in got.values())
