@@ -11,7 +11,7 @@ from newslens.operators import similarity as M
 from newslens.operators.neighbours import related_rows
 from newslens.operators.text import clean_token_array
 from newslens.plans import text as TP
-from newslens.session import work_dir
+from newslens.session import stored, work_dir
 from newslens.sources import corpus
 from newslens.sources.tables import read_table
 
@@ -25,11 +25,21 @@ def titles(spark: SparkSession, folder: str) -> DataFrame:
 
 def articles(spark: SparkSession, folder: str) -> DataFrame:
     """Token-corpus articles: identical repeated lines collapse, ids with
-    conflicting lines are dropped, and empty tokens are removed."""
-    rows = TP.token_corpus(spark, folder).distinct()
-    single = rows.groupBy("news_id").count().filter(F.col("count") == 1).select("news_id")
-    return (rows.join(single, "news_id", "left_semi")
-            .withColumn("tokens", F.filter("tokens", lambda t: t != "")))
+    conflicting lines are dropped, and empty tokens are removed.
+
+    Texts are shuffled once, and lines of one id are compared by a digest.
+    """
+    digest = F.sha2(F.to_json(F.struct("tokens")), 256)
+    rows = (TP.token_corpus(spark, folder).withColumn("_digest", digest).groupBy("news_id")
+            .agg(F.min("_digest").alias("_low"), F.max("_digest").alias("_high"), F.first("tokens").alias("tokens")))
+    return (rows.filter(F.col("_low") == F.col("_high"))
+            .select("news_id", F.filter("tokens", lambda t: t != "").alias("tokens")))
+
+
+def article_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The mean word vector of every article, computed once and saved."""
+    vectors = E.mean_text_vectors(articles(spark, folder), ["news_id"], "tokens", TP.word_vectors(spark, folder), DIM)
+    return stored(vectors.select("news_id", "vector"), "article_vectors")
 
 
 def article_pairs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -85,28 +95,26 @@ def similarity_profiles(spark: SparkSession, folder: str) -> DataFrame:
                                  TP.word_vectors(spark, folder))
 
 
-def _article_vectors(spark: SparkSession, folder: str):
-    arts, pairs = article_pairs(spark, folder)
-    vec = E.mean_text_vectors(arts, ["news_id"], "tokens", TP.word_vectors(spark, folder), DIM)
+def _paired_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    vec = article_vectors(spark, folder)
     left = vec.select(F.col("news_id").alias("left_id"), F.col("vector").alias("a"))
     right = vec.select(F.col("news_id").alias("right_id"), F.col("vector").alias("b"))
-    return pairs.join(left, "left_id").join(right, "right_id")
+    return M.next_pairs(vec, "news_id").join(left, "left_id").join(right, "right_id")
 
 
 def related_articles(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most similar other articles of every article, for links to related news."""
-    vectors = E.mean_text_vectors(articles(spark, folder), ["news_id"], "tokens", TP.word_vectors(spark, folder), DIM)
-    return related_rows(vectors.select(F.col("news_id").alias("id"), "vector")).select(
+    return related_rows(article_vectors(spark, folder).select(F.col("news_id").alias("id"), "vector")).select(
         F.col("id").alias("news_id"), "rank", F.col("other").alias("neighbor_id"), "cosine")
 
 
 def dense_cosine(spark: SparkSession, folder: str) -> DataFrame:
-    return _article_vectors(spark, folder).select(
+    return _paired_vectors(spark, folder).select(
         "left_id", "right_id", M.dense_cosine(F.col("a"), F.col("b")).alias("cosine"))
 
 
 def dense_distance(spark: SparkSession, folder: str) -> DataFrame:
-    return _article_vectors(spark, folder).select(
+    return _paired_vectors(spark, folder).select(
         "left_id", "right_id", M.dense_distance(F.col("a"), F.col("b")).alias("distance"))
 
 

@@ -178,3 +178,15 @@ def test_keyed_vectors_are_compared_a_row_per_pair(spark):
     assert {r.left_id * 10 + r.right_id: r.distance for r in distance.collect()} == {12: 1.0, 23: None, 34: None, 24: None}
     joins = [x for x in cosine._jdf.queryExecution().optimizedPlan().toString().split("\n") if "Join" in x]
     assert joins and not any("key#" in x for x in joins)
+
+
+def test_article_vectors_are_computed_once(spark):
+    # Pairs, left and right sides are read from saved vectors; the texts are not read again for each.
+    assert not [f for f in SP.dense_distance(spark, data_dir("sf0.001")).inputFiles() if "seg_news" in f]
+
+
+def test_conflicting_lines_drop_an_article_and_equal_ones_collapse(spark, tmp_path):
+    # Made-up lines.
+    lines = ["1\t2026-03-02\tt\ta,,b", "1\t2026-03-02\tt\ta,,b", "2\t2026-03-02\tt\ta", "2\t2026-03-02\tt\tb", "3\t2026-03-02\tt\tc"]
+    spark.createDataFrame([(line,) for line in lines], "line string").write.parquet(f"{tmp_path}/seg_news.parquet")
+    assert sorted((r.news_id, r.tokens) for r in SP.articles(spark, str(tmp_path)).collect()) == [(1, ["a", "b"]), (3, ["c"])]
