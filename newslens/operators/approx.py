@@ -72,12 +72,11 @@ def approx_top_urls(visits: DataFrame, k: int = 10, counters: int = 4000) -> Dat
 
 
 def approx_nearest_words(vectors: DataFrame, k: int = 10) -> DataFrame:
-    """Approximate ``k`` nearest words by cosine, from a neighbour graph.
+    """Approximate ``k`` nearest words by cosine.
 
-    Each word is compared with some hundred random words and then, in a few rounds,
-    with the neighbours of its neighbours. That bounds the comparisons of a word
-    whatever the size of the vocabulary, so the share of all pairs that is compared
-    falls as the vocabulary grows. Reported cosines are exact.
+    Words are cut into cells of near ones, and each word is compared with those of the cells
+    nearest to it. So the share of all pairs that is compared falls as the vocabulary grows.
+    Reported cosines are exact.
     """
     # Numbered in the order of words, so that equal cosines rank by word.
     words = stored(vectors.filter(is_nonzero("vector")).orderBy("word")
